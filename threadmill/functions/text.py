@@ -60,22 +60,18 @@ def salted_name_hash(name: Column, salt: str) -> Column:
 def mask_mentions(col: Column, salt: str) -> Column:
     """Replace each u/name mention by 'u/' and a digest prefix of the salted name.
 
-    The text is split around mentions and stitched back with the digests, all in
-    JVM-side array functions: pieces[0], then for each mention its digest followed
-    by the next piece. Names differing only in case get the same digest.
+    The names are first bracketed by a Unicode noncharacter (U+FDD0, never used in
+    interchanged text) with a cached regex, then the text is split on that single
+    character, which needs no regex, and every odd piece (a name) is replaced by
+    its digest. Names differing only in case get the same digest.
     """
-    pieces = F.split(col, MENTION_PATTERN, -1)
-    names = F.regexp_extract_all(col, F.lit(MENTION_PATTERN), 1)
-    tail = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(1)))
-    stitched = F.zip_with(
-        names,
-        tail,
-        lambda n, p: F.concat(
-            F.lit("u/"), F.substring(salted_name_hash(n, salt), 1, MENTION_DIGEST_CHARS), F.coalesce(p, F.lit(""))
-        ),
-    )
-    masked = F.concat(F.element_at(pieces, 1), F.array_join(stitched, ""))
-    return F.when(col.isNull(), F.lit(None).cast("string")).when(F.size(names) == 0, col).otherwise(masked)
+    mark = "\uFDD0"
+    marked = F.regexp_replace(col, MENTION_PATTERN, f"{mark}$1{mark}")
+    parts = F.split(marked, mark, -1)
+    digest = lambda name: F.concat(F.lit("u/"), F.substring(salted_name_hash(name, salt), 1, MENTION_DIGEST_CHARS))
+    rebuilt = F.array_join(F.transform(parts, lambda p, i: F.when(i % 2 == 1, digest(p)).otherwise(p)), "")
+    # The array work runs only for the few texts that hold 'u/' at all.
+    return F.when(col.contains("u/"), rebuilt).otherwise(col)
 
 
 @functools.lru_cache(maxsize=None)
@@ -110,22 +106,27 @@ def pictographic_class() -> str:
     return f"[{body}]"
 
 
+# Blocks that hold every Extended_Pictographic code point and variation selector;
+# a cheap test before the exact (long) character class runs.
+PICTOGRAPH_BLOCKS = r"[\x{A9}\x{AE}\x{203C}-\x{3299}\x{FE00}-\x{FE0F}\x{1F000}-\x{1FFFF}\x{E0100}-\x{E01EF}]"
+
+
 def strip_markup(col: Column) -> Column:
     """Clean text: markdown images and links, URLs, emphasis and emoji removed.
 
     Steps, in order: delete ``![..](..)`` images; replace ``[text](url)`` by its
     text; delete http(s) URLs up to white space or ')'; delete ``**``, ``*``, ``~~``,
     backticks and a '>' opening a line; delete pictographs and variation selectors;
-    turn each white-space run into one space and trim.
+    turn each white-space run into one space and trim. The exact pictograph class
+    is long, so it runs only on texts holding a character of the pictograph blocks.
     """
     out = F.regexp_replace(col, r"!\[[^\]]*\]\([^)]*\)", "")
     out = F.regexp_replace(out, r"\[([^\]]*)\]\([^)]*\)", "$1")
     out = F.regexp_replace(out, r"https?://[^\s)]*", "")
     out = F.regexp_replace(out, r"\*\*|\*|~~|`", "")
     out = F.regexp_replace(out, r"(?m)^>", "")
-    out = F.regexp_replace(out, pictographic_class(), "")
-    out = F.regexp_replace(out, f"{WS_CLASS}+", " ")
-    return F.trim(out)
+    out = F.when(out.rlike(PICTOGRAPH_BLOCKS), F.regexp_replace(out, pictographic_class(), "")).otherwise(out)
+    return F.trim(F.regexp_replace(out, f"{WS_CLASS}+", " "))
 
 
 def letter_tokens(col: Column) -> Column:

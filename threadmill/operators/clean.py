@@ -46,8 +46,9 @@ def survivor_order(columns: Sequence[str]) -> Column:
     """A struct whose minimum picks the surviving copy of an item.
 
     Latest ingest_ts first, then ingest_source ascending, then the greater score with
-    null lowest; a hash of the whole row breaks any remaining tie the same way on
-    every run, so dedup is repeatable and idempotent.
+    null lowest; a hash of the row's content breaks any remaining tie. The hash leaves
+    out ingest_ts, which differs between loads of the same dump, so the same copy
+    wins on every run; dedup is repeatable and idempotent.
     """
     ts = F.unix_micros(F.col("ingest_ts"))
     return F.struct(
@@ -57,7 +58,7 @@ def survivor_order(columns: Sequence[str]) -> Column:
         F.col("ingest_source").alias("_src"),
         F.col("score").isNull().alias("_score_null"),
         (-F.col("score").cast("bigint")).alias("_score"),
-        F.xxhash64(*[F.col(c) for c in columns]).alias("_row_hash"),
+        F.xxhash64(*[F.col(c) for c in columns if c != "ingest_ts"]).alias("_row_hash"),
         F.struct(*[F.col(c) for c in columns]).alias("_row"),
     )
 
