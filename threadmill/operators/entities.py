@@ -58,17 +58,23 @@ def prefix_candidates(entities: DataFrame, threshold: float) -> DataFrame:
     return a.join(b, ["type", "bucket"]).filter(F.col("a") < F.col("b")).select("type", "a", "b").distinct()
 
 
-def _band_udf(n_bands: int, rows_per_band: int, seed: int, dim: int):
-    rng = np.random.default_rng(seed)
-    planes = rng.standard_normal((n_bands * rows_per_band, dim))
+def _band_udf(n_bands: int, rows_per_band: int, seed: int):
     weights = 1 << np.arange(rows_per_band)
+    planes_by_dim: dict[int, np.ndarray] = {}
+
+    def planes(dim: int) -> np.ndarray:
+        # The same seed gives the same planes in every worker.
+        if dim not in planes_by_dim:
+            planes_by_dim[dim] = np.random.default_rng(seed).standard_normal((n_bands * rows_per_band, dim))
+        return planes_by_dim[dim]
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def bands(vectors: pd.Series) -> pd.Series:
         def one(v):
             if v is None:
                 return None
-            bits = (planes @ np.asarray(v, dtype=np.float64)) > 0
+            a = np.asarray(v, dtype=np.float64)
+            bits = (planes(len(a)) @ a) > 0
             codes = bits.reshape(n_bands, rows_per_band).astype(np.int64) @ weights
             return (np.arange(n_bands, dtype=np.int64) << 32) + codes
 
@@ -77,15 +83,13 @@ def _band_udf(n_bands: int, rows_per_band: int, seed: int, dim: int):
     return bands
 
 
-def lsh_candidates(
-    entities: DataFrame, n_bands: int = 24, rows_per_band: int = 4, seed: int = 7, dim: int = 384
-) -> DataFrame:
+def lsh_candidates(entities: DataFrame, n_bands: int = 24, rows_per_band: int = 4, seed: int = 7) -> DataFrame:
     """Pairs (a, b), a < b, of one type whose random-hyperplane signatures share a band.
 
     Close vectors collide with high probability; distant pairs may collide and are
     removed by the exact check, so pairs can be missed but never invented.
     """
-    bands = _band_udf(n_bands, rows_per_band, seed, dim)
+    bands = _band_udf(n_bands, rows_per_band, seed)
     keyed = entities.select("entity_id", "type", F.explode(bands(F.col("vector"))).alias("band"))
     a = keyed.select(F.col("entity_id").alias("a"), "type", "band")
     b = keyed.select(F.col("entity_id").alias("b"), "type", "band")
