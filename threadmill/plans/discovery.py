@@ -73,3 +73,25 @@ def apply_model(spark: SparkSession, tables_dir: str, batch_size: int = 64) -> D
     silver = ClaimGraphInputs(spark, tables_dir).silver.select("id", "subreddit", "body")
     out = T.StructType([T.StructField("polarity", T.DoubleType()), T.StructField("n_cues", T.LongType())])
     return models.apply_model(silver, ["body"], load, out, batch_size).select("id", "subreddit", "polarity", "n_cues")
+
+
+# Reference SQL (DuckDB) of summarize_domain with its default parameters.
+DOMAIN_SUMMARY_SQL = """
+WITH t AS (
+  SELECT trim(head) AS head, trim(head_type) AS head_type, trim(rel_type) AS rel_type,
+         trim(tail) AS tail, trim(tail_type) AS tail_type FROM teacher_triples),
+m AS (SELECT head AS ename, head_type AS etype FROM t UNION ALL SELECT tail, tail_type FROM t),
+nc AS (SELECT etype, ename, count(*) AS cnt FROM m GROUP BY ALL),
+types AS (
+  SELECT etype, sum(cnt) AS support, list(ename ORDER BY cnt DESC, ename)[1:5] AS examples
+  FROM nc GROUP BY etype HAVING sum(cnt) >= 3),
+ex AS (SELECT rel_type, head_type, tail_type, concat_ws(' ', head, rel_type, tail) AS ex FROM t),
+ec AS (SELECT rel_type, head_type, tail_type, ex, count(*) AS cnt FROM ex GROUP BY ALL),
+rels AS (
+  SELECT rel_type, head_type, tail_type, sum(cnt) AS support, list(ex ORDER BY cnt DESC, ex)[1:3] AS examples
+  FROM ec GROUP BY ALL HAVING sum(cnt) >= 3)
+SELECT 'entity_type' AS kind, etype AS name, CAST(NULL AS VARCHAR) AS head_type, CAST(NULL AS VARCHAR) AS tail_type,
+       CAST(support AS BIGINT) AS support, examples FROM types
+UNION ALL
+SELECT 'relation_type', rel_type, head_type, tail_type, CAST(support AS BIGINT), examples FROM rels
+"""

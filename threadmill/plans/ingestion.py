@@ -203,3 +203,40 @@ def run_topic_stream(
 def bronze_folders(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Bronze read back from every writer's folder, as one bag of rows."""
     return read_bronze(spark, paths).select(*BRONZE_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above whose
+# result SQL states exactly; tests compare the jobs with them.
+
+POLLED_ITEM_COUNTS_SQL = """
+SELECT subreddit, polled_at,
+       count(*) AS n_items,
+       count(*) FILTER (WHERE kind IS DISTINCT FROM 't1') AS n_posts,
+       count(*) FILTER (WHERE kind = 't1') AS n_comments
+FROM api_items
+GROUP BY subreddit, polled_at
+"""
+
+NEWEST_POLLED_ITEMS_SQL = """
+WITH one AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY polled_at DESC, score DESC NULLS LAST) AS r
+    FROM api_items) WHERE r = 1
+), ranked AS (
+  SELECT subreddit, id, CAST(trunc(created_utc) AS BIGINT) AS created_utc,
+         CASE WHEN kind = 't1' THEN 'comment' ELSE 'post' END AS kind, score,
+         row_number() OVER (PARTITION BY subreddit ORDER BY trunc(created_utc) DESC, id) AS rank
+  FROM one)
+SELECT subreddit, CAST(rank AS INTEGER) AS rank, id, created_utc, kind, score FROM ranked WHERE rank <= 100
+"""
+
+DUMP_ITEMS_PER_COMMUNITY_SQL = """
+WITH lines AS (SELECT line FROM dump_lines WHERE NOT regexp_matches(line, '^[ \\t\\r\\n]*$')),
+objects AS (SELECT CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j FROM lines)
+SELECT json_extract_string(j, '$.subreddit') AS subreddit,
+       CASE WHEN json_extract_string(j, '$.body') IS NOT NULL AND json_extract_string(j, '$.title') IS NULL
+            THEN 'comment' ELSE 'post' END AS kind,
+       count(*) AS n
+FROM objects
+GROUP BY ALL
+"""
