@@ -72,7 +72,9 @@ def dedup_items(valid: DataFrame, keys: Sequence[str] = ITEM_KEY) -> DataFrame:
     """
     columns = [c for c in valid.columns]
     best = valid.groupBy(*keys).agg(F.min(survivor_order(columns)).alias("_best"))
-    return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in columns])
+    # Key columns come from the grouping keys, so the result keeps its hash
+    # partitioning on them and later per-item steps need no new shuffle.
+    return best.select(*[F.col(c) if c in keys else F.col(f"_best._row.{c}").alias(c) for c in columns])
 
 
 def check_quality(bronze: DataFrame, min_chars: int = 10) -> DataFrame:

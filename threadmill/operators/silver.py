@@ -17,6 +17,7 @@ from threadmill.operators.clean import (
     enforce_schema,
 )
 from threadmill.schemas import PIPELINE_VERSION, SCHEMA_VERSION, SILVER_COLUMNS
+from threadmill.session import cut_lineage
 
 
 def utc_date(epoch_seconds):
@@ -71,7 +72,9 @@ def build_silver(
     ``rejected`` holds the rows failing validation, with their reasons.
     """
     valid, rejected = enforce_schema(bronze)
-    survivors = dedup_items(valid)
+    # Survivors feed both the item rows and the language scores joined back to them;
+    # materializing them once keeps bronze from being parsed and deduplicated twice.
+    survivors = cut_lineage(dedup_items(valid))
     labelled = clean_survivors(survivors, profiles, salt, keep, min_score, min_chars)
     return silver_rows(labelled, pipeline_version, schema_version), rejected
 
@@ -100,7 +103,7 @@ def upsert_silver(
     touched = new_valid.select(*ITEM_KEY).distinct()
     old_valid, _ = enforce_schema(old_bronze)
     history = old_valid.join(touched, list(ITEM_KEY), "left_semi")
-    survivors = dedup_items(history.unionByName(new_valid))
+    survivors = cut_lineage(dedup_items(history.unionByName(new_valid)))
     labelled = clean_survivors(survivors, profiles, salt, keep, min_score, min_chars)
     rebuilt = silver_rows(labelled, pipeline_version, schema_version)
     untouched = silver.join(touched, list(ITEM_KEY), "left_anti")

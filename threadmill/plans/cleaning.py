@@ -11,6 +11,7 @@ from threadmill.operators import clean, silver as silver_ops
 from threadmill.plans.ingestion import bronze_from_tables, dump_lines_to_bronze
 from threadmill.operators.messages import decode_messages
 from threadmill.schemas import PIPELINE_VERSION, SCHEMA_VERSION, SILVER_SCHEMA
+from threadmill.plans.registry import folder_fingerprint, remember, session_table
 from threadmill.session import read_table, session_salt, workspace
 
 
@@ -101,16 +102,21 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*[f.name for f in SILVER_SCHEMA.fields])
 
 
+def _silver_key(spark: SparkSession, tables_dir: str, salt: str | None, keep, pipeline_version, schema_version):
+    return ("silver", folder_fingerprint(tables_dir), session_salt(spark, salt), tuple(keep), pipeline_version, schema_version)
+
+
 def materialized_silver(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
-    """Silver written once under the checkpoint root and read back.
+    """Silver as a written table, built once per session and input folder.
 
     Gold jobs branch silver many ways; reading a written table cuts the lineage, so
-    each branch scans the table instead of rebuilding it.
+    each branch scans the table instead of rebuilding it, and later jobs of the
+    session read the same table.
     """
-    silver, _ = silver_from_tables(spark, tables_dir, salt)
-    path = workspace(spark, "silver")
-    write_silver(silver, path)
-    return read_silver(spark, path)
+    key = _silver_key(spark, tables_dir, salt, clean.DEFAULT_KEEP_LANGS, PIPELINE_VERSION, SCHEMA_VERSION)
+    return session_table(
+        spark, key, lambda: silver_from_tables(spark, tables_dir, salt)[0], "silver", write_silver, read_silver
+    )
 
 
 def bronze_to_silver(
@@ -133,6 +139,7 @@ def bronze_to_silver(
     quarantine_path = quarantine_path or workspace(spark, "quarantine")
     rejected.write.mode("append").parquet(quarantine_path)
     write_silver(silver, silver_path)
+    remember(spark, _silver_key(spark, tables_dir, salt, keep, pipeline_version, schema_version), silver_path)
     return read_silver(spark, silver_path)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from threadmill.functions.vectors import embed_text
 from threadmill.operators import entities as ent
 from threadmill.plans.extraction import ClaimGraphInputs
-from threadmill.session import cut_lineage, read_table, workspace
+from threadmill.plans.registry import folder_fingerprint, session_table
+from threadmill.session import read_table, session_salt, workspace
 
 
 class EntityRun(ClaimGraphInputs):
@@ -17,44 +18,26 @@ class EntityRun(ClaimGraphInputs):
     def __init__(self, spark: SparkSession, tables_dir: str, salt: str | None = None, eps: float = 0.35):
         super().__init__(spark, tables_dir, salt)
         self.eps = eps
-        self._mentions: DataFrame | None = None
         self._entities: DataFrame | None = None
         self._clusters: DataFrame | None = None
-        self._claims: DataFrame | None = None
-
-    @property
-    def mention_rows(self) -> DataFrame:
-        if self._mentions is None:
-            self._mentions = cut_lineage(self.mentions(keep_sentence=True))
-        return self._mentions
-
-    def mentions(self, keep_sentence: bool = False) -> DataFrame:
-        if self._mentions is not None:
-            m = self._mentions
-            return m if keep_sentence else m.select("id", "subreddit", "sentence_no", "start", "surface", "name", "type")
-        return super().mentions(keep_sentence)
 
     @property
     def entities(self) -> DataFrame:
         if self._entities is None:
-            self._entities = cut_lineage(ent.mention_entities(self.mention_rows))
+            self._entities = session_table(
+                self.spark, self.key("entities"), lambda: ent.mention_entities(self.mention_rows), "entities"
+            )
         return self._entities
 
     def clusters(self, exact: bool = True) -> DataFrame:
         if not exact:
             return ent.cluster_aliases(self.entities, self.eps, exact=False)
         if self._clusters is None:
-            self._clusters = cut_lineage(ent.cluster_aliases(self.entities, self.eps))
+            self._clusters = session_table(
+                self.spark, self.key("clusters", self.eps), lambda: ent.cluster_aliases(self.entities, self.eps), "clusters"
+            )
         return self._clusters
 
-    @property
-    def claim_rows(self) -> DataFrame:
-        if self._claims is None:
-            path = workspace(self.spark, "claims")
-            self.claims().write.mode("overwrite").parquet(path)
-            self._claims = self.spark.read.parquet(path)
-        return self._claims
-
     def anchors(self, lang: str = "en") -> DataFrame:
         return ent.anchor_entities(self.entities, self.table("kb_labels"), lang)
 

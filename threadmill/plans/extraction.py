@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from threadmill.operators import claims as claim_ops
 from threadmill.operators import extract
 from threadmill.plans.cleaning import materialized_silver
-from threadmill.session import read_table, workspace
+from threadmill.plans.registry import folder_fingerprint, remember, session_table
+from threadmill.session import read_table, session_salt, workspace
 
 
 class ClaimGraphInputs:
@@ -23,18 +24,33 @@ class ClaimGraphInputs:
         self.tables_dir = tables_dir
         self.salt = salt
         self._silver: DataFrame | None = None
+        self._mentions: DataFrame | None = None
+        self._claims: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def key(self, *parts) -> tuple:
+        """Registry key of a table derived from this run's inputs."""
+        return (folder_fingerprint(self.tables_dir), session_salt(self.spark, self.salt)) + parts
+
     @property
     def silver(self) -> DataFrame:
         if self._silver is None:
             self._silver = materialized_silver(self.spark, self.tables_dir, self.salt)
         return self._silver
 
+    @property
+    def mention_rows(self) -> DataFrame:
+        """Mentions with their sentence and end offset, as a table of the session."""
+        if self._mentions is None:
+            build = lambda: extract.extract_mentions(self.silver, self.table("gazetteer"), keep_sentence=True)
+            self._mentions = session_table(self.spark, self.key("mentions"), build, "mentions")
+        return self._mentions
+
     def mentions(self, keep_sentence: bool = False) -> DataFrame:
-        return extract.extract_mentions(self.silver, self.table("gazetteer"), keep_sentence=keep_sentence)
+        m = self.mention_rows
+        return m if keep_sentence else m.select("id", "subreddit", "sentence_no", "start", "surface", "name", "type")
 
     def cooccurrences(self) -> DataFrame:
         return extract.extract_cooccurrences(self.mentions(keep_sentence=True), self.table("word_cues"))
@@ -59,6 +75,13 @@ class ClaimGraphInputs:
         merged = self.merged() if merged is None else merged
         return extract.reify_claims(merged, self.silver, self.table("word_cues"))
 
+    @property
+    def claim_rows(self) -> DataFrame:
+        """The claims as a table of the session."""
+        if self._claims is None:
+            self._claims = session_table(self.spark, self.key("claims"), self.claims, "claims")
+        return self._claims
+
 
 def entity_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed gazetteer mentions in every silver sentence."""
@@ -96,7 +119,7 @@ def merged_triples(spark: SparkSession, tables_dir: str, boost: float = 0.1) ->
 
 def claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attributed claims, one per merged triple whose post is in silver."""
-    return ClaimGraphInputs(spark, tables_dir).claims()
+    return ClaimGraphInputs(spark, tables_dir).claim_rows
 
 
 def claim_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,12 +145,13 @@ def silver_to_claims(
     out = inputs.claims(inputs.merged(inputs.scored(checked)))
     claims_path = claims_path or f"{run}/claims_extracted"
     out.write.mode("overwrite").parquet(claims_path)
+    remember(spark, inputs.key("claims"), claims_path)
     return spark.read.parquet(claims_path)
 
 
 def claim_aggregates(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Support and contest counts with a status per (head, rel, tail); written as a table."""
-    aggregates = claim_ops.aggregate_claims(silver_to_claims(spark, tables_dir))
+    aggregates = claim_ops.aggregate_claims(ClaimGraphInputs(spark, tables_dir).claim_rows)
     path = path or workspace(spark, "claim_aggregates")
     aggregates.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -145,4 +169,4 @@ def most_contested(spark: SparkSession, tables_dir: str, entity_type: str = "Cre
 
 def top_upvoted(spark: SparkSession, tables_dir: str, entity_type: str = "Creature", k: int = 10):
     """Claims about one entity type ranked by total source-post score."""
-    return claim_ops.top_upvoted(silver_to_claims(spark, tables_dir), entity_type, k)
+    return claim_ops.top_upvoted(ClaimGraphInputs(spark, tables_dir).claim_rows, entity_type, k)
