@@ -34,3 +34,12 @@ def test_claim_laws(spark, tables_dir):
     )
     undeclared = typed.join(rels.select(F.col("name").alias("rel_type"), "head", "tail"), ["rel_type", "head", "tail"], "left_anti")
     assert undeclared.count() == 0
+
+
+def test_upsert_equals_rebuild(spark, tables_dir):
+    # Made-up salt for the test.
+    salt = "test-salt"
+    merged = cleaning.silver_upsert(spark, tables_dir, salt=salt).drop("ingest_ts")
+    rebuilt, _ = cleaning.silver_from_tables(spark, tables_dir, salt=salt)
+    rebuilt = rebuilt.drop("ingest_ts")
+    assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0
