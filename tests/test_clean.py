@@ -3,7 +3,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from threadmill.functions.text import PICTOGRAPH_BLOCKS, mask_mentions, pictographic_class, strip_markup
+from threadmill.functions.text import mask_mentions, pictographic_chars, strip_markup
 from threadmill.operators import clean
 from threadmill.schemas import BRONZE_SCHEMA
 
@@ -73,15 +73,11 @@ def test_strip_markup(spark):
     assert [r.s for r in again.collect()] == out
 
 
-def test_pictograph_prefilter_covers_the_class():
-    import re
-
-    ranges = re.findall(r"\\x\{([0-9A-F]+)\}(?:-\\x\{([0-9A-F]+)\})?", pictographic_class())
-    blocks = re.findall(r"\\x\{([0-9A-F]+)\}(?:-\\x\{([0-9A-F]+)\})?", PICTOGRAPH_BLOCKS)
-    spans = [(int(a, 16), int(b or a, 16)) for a, b in blocks]
-    for a, b in ranges:
-        lo, hi = int(a, 16), int(b or a, 16)
-        assert any(s <= lo and hi <= e for s, e in spans), (hex(lo), hex(hi))
+def test_pictographs_deleted(spark):
+    text = "a\U0001F600b\uFE0Fc\u00A9d\U0001FAF8e\u2764f"
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(strip_markup(F.col("t")).alias("s")).collect()[0].s == "abcdef"
+    assert "\u00E9" not in pictographic_chars() and "\U0001F600" in pictographic_chars()
 
 
 def test_drop_reasons_and_authors(spark):

@@ -75,40 +75,22 @@ def mask_mentions(col: Column, salt: str) -> Column:
 
 
 @functools.lru_cache(maxsize=None)
-def pictographic_class() -> str:
-    """A Java regex class of Extended_Pictographic code points and variation selectors.
+def pictographic_chars() -> str:
+    """Every Extended_Pictographic code point, then the variation selectors, as one string.
 
-    Java 17 regexes lack this Unicode property, so the class is derived once from the
-    property itself (through the ``regex`` module) as a list of code-point ranges.
+    Java 17 regexes lack this Unicode property, so the set is derived once from the
+    property itself through the ``regex`` module; it feeds ``translate``, which
+    deletes the characters by a hash lookup per character.
     """
+    selectors = list(range(0xFE00, 0xFE10)) + list(range(0xE0100, 0xE01F0))
     try:
         import regex
     except ImportError:  # without the module, fall back to the main emoji blocks
-        return r"[\x{2600}-\x{27BF}\x{1F000}-\x{1FAFF}\x{FE00}-\x{FE0F}\x{E0100}-\x{E01EF}]"
+        blocks = list(range(0x2600, 0x27C0)) + list(range(0x1F000, 0x1FB00))
+        return "".join(chr(c) for c in blocks + selectors)
     prop = regex.compile(r"\p{Extended_Pictographic}")
-    ranges: list[tuple[int, int]] = []
-    start = prev = None
-    for cp in range(0x110000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        if prop.match(chr(cp)):
-            if start is None:
-                start = prev = cp
-            elif cp == prev + 1:
-                prev = cp
-            else:
-                ranges.append((start, prev))
-                start = prev = cp
-    if start is not None:
-        ranges.append((start, prev))
-    ranges += [(0xFE00, 0xFE0F), (0xE0100, 0xE01EF)]
-    body = "".join(rf"\x{{{a:X}}}" if a == b else rf"\x{{{a:X}}}-\x{{{b:X}}}" for a, b in ranges)
-    return f"[{body}]"
-
-
-# Blocks that hold every Extended_Pictographic code point and variation selector;
-# a cheap test before the exact (long) character class runs.
-PICTOGRAPH_BLOCKS = r"[\x{A9}\x{AE}\x{203C}-\x{3299}\x{FE00}-\x{FE0F}\x{1F000}-\x{1FFFF}\x{E0100}-\x{E01EF}]"
+    found = [cp for cp in range(0x110000) if not 0xD800 <= cp <= 0xDFFF and prop.match(chr(cp))]
+    return "".join(chr(c) for c in found + selectors)
 
 
 def strip_markup(col: Column) -> Column:
@@ -117,15 +99,15 @@ def strip_markup(col: Column) -> Column:
     Steps, in order: delete ``![..](..)`` images; replace ``[text](url)`` by its
     text; delete http(s) URLs up to white space or ')'; delete ``**``, ``*``, ``~~``,
     backticks and a '>' opening a line; delete pictographs and variation selectors;
-    turn each white-space run into one space and trim. The exact pictograph class
-    is long, so it runs only on texts holding a character of the pictograph blocks.
+    turn each white-space run into one space and trim. Pictographs are deleted by
+    ``translate`` (a lookup per character) rather than a regex class of ~100 ranges.
     """
     out = F.regexp_replace(col, r"!\[[^\]]*\]\([^)]*\)", "")
     out = F.regexp_replace(out, r"\[([^\]]*)\]\([^)]*\)", "$1")
     out = F.regexp_replace(out, r"https?://[^\s)]*", "")
     out = F.regexp_replace(out, r"\*\*|\*|~~|`", "")
     out = F.regexp_replace(out, r"(?m)^>", "")
-    out = F.when(out.rlike(PICTOGRAPH_BLOCKS), F.regexp_replace(out, pictographic_class(), "")).otherwise(out)
+    out = F.translate(out, pictographic_chars(), "")
     return F.trim(F.regexp_replace(out, f"{WS_CLASS}+", " "))
 
 
