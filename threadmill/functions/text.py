@@ -80,7 +80,8 @@ def pictographic_chars() -> str:
 
     Java 17 regexes lack this Unicode property, so the set is derived once from the
     property itself through the ``regex`` module; it feeds ``translate``, which
-    deletes the characters by a hash lookup per character.
+    deletes the characters by a hash lookup per character. Unicode assigns the
+    property only in planes 0 and 1, so those are scanned.
     """
     selectors = list(range(0xFE00, 0xFE10)) + list(range(0xE0100, 0xE01F0))
     try:
@@ -89,7 +90,7 @@ def pictographic_chars() -> str:
         blocks = list(range(0x2600, 0x27C0)) + list(range(0x1F000, 0x1FB00))
         return "".join(chr(c) for c in blocks + selectors)
     prop = regex.compile(r"\p{Extended_Pictographic}")
-    found = [cp for cp in range(0x110000) if not 0xD800 <= cp <= 0xDFFF and prop.match(chr(cp))]
+    found = [cp for cp in range(0x20000) if not 0xD800 <= cp <= 0xDFFF and prop.match(chr(cp))]
     return "".join(chr(c) for c in found + selectors)
 
 
