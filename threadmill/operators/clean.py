@@ -15,7 +15,7 @@ from threadmill.functions.text import (
     strip_markup,
     trim_ws,
 )
-from threadmill.session import bounded_broadcast
+from threadmill.session import bounded_broadcast, side_rows
 
 ITEM_KEY = ("id", "subreddit")
 # Validation rules, in reporting order: (reason, failing column).
@@ -169,7 +169,7 @@ def language_scores(
     before the shuffle, with one conditional sum per profile language.
     """
     prof = profiles.groupBy("lang", "token").agg(F.first("weight").alias("weight"))
-    langs = sorted(r["lang"] for r in prof.select("lang").distinct().collect())
+    langs = sorted(r["lang"] for r in side_rows(prof.select("lang").distinct()))
     if not langs:
         return items.select(*keys, F.lit(None).cast("string").alias("lang")).limit(0)
     prof = bounded_broadcast(prof)

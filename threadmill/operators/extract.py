@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threadmill.functions import let
 from threadmill.functions.phrases import phrase_key_udf, phrase_spans
 from threadmill.functions.text import nfc, sha256_hex, trim_ws
-from threadmill.session import BROADCAST_MAX_ROWS, bounded_broadcast
+from threadmill.session import bounded_broadcast, side_rows
 
 # A sentence ends after '.', '!' or '?' followed by a space or the end of the text.
 SENTENCE_SPLIT = r"(?<=[.!?])(?= |$)"
@@ -22,10 +22,7 @@ MERGE_KEY = ["id", "head", "rel_type", "tail"]
 
 def _side_values(df: DataFrame, col: str) -> list[str]:
     """Distinct values of a bounded side-table column, checked before collecting."""
-    values = df.select(col).distinct()
-    if values.count() > BROADCAST_MAX_ROWS:
-        raise ValueError(f"side table column {col} exceeds {BROADCAST_MAX_ROWS} values")
-    return [r[0] for r in values.collect() if r[0] is not None]
+    return [r[0] for r in side_rows(df.select(col).distinct()) if r[0] is not None]
 
 
 def sentences(silver: DataFrame, text_col: str = "body") -> DataFrame:
@@ -233,9 +230,7 @@ def _cue_rows(word_cues: DataFrame, roles: Sequence[str]) -> list[tuple[str, str
         .agg(F.max("weight").alias("weight"))
         .withColumn("tokens", cue_tokens(F.col("cue")))
     )
-    if cues.count() > BROADCAST_MAX_ROWS:
-        raise ValueError("cue table too large to inline")
-    return [(r["cue"], r["role"], r["weight"], list(r["tokens"])) for r in cues.collect()]
+    return [(r["cue"], r["role"], r["weight"], list(r["tokens"])) for r in side_rows(cues)]
 
 
 def cue_tokens(text: Column) -> Column:

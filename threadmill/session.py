@@ -51,13 +51,40 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+# Row counts and rows of side tables already checked in this session, by the
+# semantic hash of their plan (the same table read the same way hashes alike).
+_SIDE_COUNTS: dict[tuple, int] = {}
+_SIDE_ROWS: dict[tuple, list] = {}
+
+
+def _plan_key(df: DataFrame) -> tuple:
+    return (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(df.columns))
+
+
+def side_count(df: DataFrame) -> int:
+    """Row count of a side table, counted once per session."""
+    key = _plan_key(df)
+    if key not in _SIDE_COUNTS:
+        _SIDE_COUNTS[key] = df.count()
+    return _SIDE_COUNTS[key]
+
+
+def side_rows(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list:
+    """Rows of a small side table, collected once per session after a size check."""
+    key = _plan_key(df)
+    if key not in _SIDE_ROWS:
+        if side_count(df) > max_rows:
+            raise ValueError(f"side table exceeds {max_rows} rows")
+        _SIDE_ROWS[key] = df.collect()
+    return _SIDE_ROWS[key]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when its row count is proven to be at most ``max_rows``.
 
     Larger inputs are returned unchanged, so the join planner picks a shuffle join.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if side_count(df) <= max_rows else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
