@@ -54,23 +54,28 @@ def newest_items(
 ) -> DataFrame:
     """The newest ``limit`` items per community, as one poll would return them.
 
-    Each id first keeps its latest poll (ties to the larger score). Ranking uses a
-    filter on row_number, which Spark plans as a per-group limit applied before the
-    shuffle, so a community holding most items sends at most ``limit`` rows per task.
+    Each id first keeps its latest poll (ties to the larger score), as ``min`` of an
+    ordering struct per id: aggregated partially before the shuffle, so an id polled
+    very often costs one row per map task. Ranking uses a filter on row_number, which
+    Spark plans as a per-group limit applied before the shuffle, so a community
+    holding most items sends at most ``limit`` rows per task.
     """
     if communities is not None:
         items = items.filter(F.col("subreddit").isin(list(communities)))
-    latest = Window.partitionBy("id").orderBy(F.desc("polled_at"), F.desc_nulls_last("score"))
-    one = (
-        items.withColumn("_r", F.row_number().over(latest))
-        .filter("_r = 1")
-        .select(
-            "subreddit",
-            "id",
-            F.col("created_utc").try_cast("bigint").alias("created_utc"),
-            api_kind().alias("kind"),
-            "score",
-        )
+    order = F.struct(
+        F.col("polled_at").isNull().alias("_pn"),
+        (-F.unix_micros(F.col("polled_at"))).alias("_p"),
+        F.col("score").isNull().alias("_sn"),
+        (-F.col("score").cast("bigint")).alias("_s"),
+        F.struct("subreddit", "created_utc", "kind", "score").alias("_row"),
+    )
+    latest = items.groupBy("id").agg(F.min(order).alias("_b"))
+    one = latest.select(
+        F.col("_b._row.subreddit").alias("subreddit"),
+        "id",
+        F.col("_b._row.created_utc").try_cast("bigint").alias("created_utc"),
+        F.when(F.col("_b._row.kind") == "t1", F.lit("comment")).otherwise(F.lit("post")).alias("kind"),
+        F.col("_b._row.score").alias("score"),
     )
     order = Window.partitionBy("subreddit").orderBy(F.desc_nulls_last("created_utc"), F.asc("id"))
     ranked = one.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= limit)

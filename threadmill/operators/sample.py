@@ -49,8 +49,12 @@ def stratified_sample(posts: DataFrame, n: int = 1000, seed: str = "0", topic_co
         "_r", F.row_number().over(Window.orderBy("_h", "subreddit"))
     ).filter(F.col("_r") <= n_top).select("id", "subreddit", F.lit("top").alias("stratum"))
     rest = with_cuts.join(top.select("id", "subreddit"), ["id", "subreddit"], "left_anti")
-    long_pool = rest.filter(F.col("_len") >= F.col("q_len")).withColumn(
-        "_topic_rank", F.row_number().over(Window.partitionBy("_topic").orderBy("_h", "subreddit"))
+    # Only the first n_long ranks of a topic can be chosen; filtering on the rank lets
+    # Spark limit each topic before the shuffle, so a topic with most posts is cheap.
+    long_pool = (
+        rest.filter(F.col("_len") >= F.col("q_len"))
+        .withColumn("_topic_rank", F.row_number().over(Window.partitionBy("_topic").orderBy("_h", "subreddit")))
+        .filter(F.col("_topic_rank") <= n_long)
     )
     long = long_pool.withColumn(
         "_r", F.row_number().over(Window.orderBy("_topic_rank", F.asc_nulls_first("_topic"), "_h"))
