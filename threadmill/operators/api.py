@@ -73,13 +73,21 @@ def newest_items(
     one = latest.select(
         F.col("_b._row.subreddit").alias("subreddit"),
         "id",
-        F.col("_b._row.created_utc").try_cast("bigint").alias("created_utc"),
+        F.col("_b._row.created_utc").alias("_created"),
         F.when(F.col("_b._row.kind") == "t1", F.lit("comment")).otherwise(F.lit("post")).alias("kind"),
         F.col("_b._row.score").alias("score"),
     )
-    order = Window.partitionBy("subreddit").orderBy(F.desc_nulls_last("created_utc"), F.asc("id"))
+    # Ranked by the creation time as polled (with its fraction); output truncated.
+    order = Window.partitionBy("subreddit").orderBy(F.desc_nulls_last("_created"), F.asc("id"))
     ranked = one.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= limit)
-    return ranked.select("subreddit", F.col("rank").cast("int"), "id", "created_utc", "kind", "score")
+    return ranked.select(
+        "subreddit",
+        F.col("rank").cast("int"),
+        "id",
+        F.col("_created").try_cast("bigint").alias("created_utc"),
+        "kind",
+        "score",
+    )
 
 
 def items_per_poll(items: DataFrame) -> DataFrame:

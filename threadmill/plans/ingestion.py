@@ -225,7 +225,7 @@ WITH one AS (
 ), ranked AS (
   SELECT subreddit, id, CAST(trunc(created_utc) AS BIGINT) AS created_utc,
          CASE WHEN kind = 't1' THEN 'comment' ELSE 'post' END AS kind, score,
-         row_number() OVER (PARTITION BY subreddit ORDER BY trunc(created_utc) DESC, id) AS rank
+         row_number() OVER (PARTITION BY subreddit ORDER BY created_utc DESC, id) AS rank
   FROM one)
 SELECT subreddit, CAST(rank AS INTEGER) AS rank, id, created_utc, kind, score FROM ranked WHERE rank <= 100
 """
