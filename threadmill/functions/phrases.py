@@ -11,6 +11,7 @@ join on the span's key.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterable
 
 import pandas as pd
@@ -31,8 +32,11 @@ SPAN_TYPE = T.ArrayType(
 
 
 def phrase_key(text: str) -> str:
-    """The matching key of a phrase or span: its lower-cased text."""
-    return text.lower()
+    """The matching key of a phrase or span: its NFC form, lower-cased.
+
+    Sentences are searched in NFC, so phrases are brought to the same form.
+    """
+    return unicodedata.normalize("NFC", text).lower()
 
 
 def word_count(text: str) -> int:
