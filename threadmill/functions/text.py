@@ -105,7 +105,7 @@ def strip_markup(col: Column) -> Column:
     """
     out = F.regexp_replace(col, r"!\[[^\]]*\]\([^)]*\)", "")
     out = F.regexp_replace(out, r"\[([^\]]*)\]\([^)]*\)", "$1")
-    out = F.regexp_replace(out, r"https?://[^\s)]*", "")
+    out = F.regexp_replace(out, r"https?://[^\s\p{Z}\x{1C}-\x{1F}\x{85})]*", "")
     out = F.regexp_replace(out, r"\*\*|\*|~~|`", "")
     out = F.regexp_replace(out, r"(?m)^>", "")
     out = F.translate(out, pictographic_chars(), "")
