@@ -1,11 +1,23 @@
 """Laws checked on the small stored tables: whole pipeline, no hand-made input."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from threadmill.plans import cleaning, extraction
 
 
-def test_silver_laws(spark, tables_dir):
+@pytest.fixture(params=["sf0.001", "odd"])
+def any_tables(request):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
+def test_silver_laws(spark, any_tables):
+    tables_dir = any_tables
     # Made-up salt for the test.
     silver, rejected = cleaning.silver_from_tables(spark, tables_dir, salt="test-salt")
     silver = silver.cache()
