@@ -47,13 +47,14 @@ def test_dedup_survivor_rules_and_idempotence(spark):
 
 def test_mask_mentions(spark):
     # Made-up user names for the test.
-    texts = ["hi u/Bob and u/bob, u/bobby", "/u/bob-x!", "menu/item", "u/", None, "xu/bob"]
+    texts = ["hi u/Bob and u/bob, u/bobby", "/u/bob-x!", "menu/item", "u/", None, "xu/bob", "HI U/BOB"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     out = [r.m for r in df.select(mask_mentions(F.col("t"), "salt").alias("m")).collect()]
     d = lambda n: "u/" + hashlib.sha256(("salt" + n.lower()).encode()).hexdigest()[:16]
     assert out[0] == f"hi {d('bob')} and {d('bob')}, {d('bobby')}"
     assert out[1] == f"/{d('bob-x')}!"
     assert out[2] == "menu/item" and out[3] == "u/" and out[4] is None and out[5] == "xu/bob"
+    assert out[6] == f"HI {d('bob')}"
 
 
 def test_strip_markup(spark):

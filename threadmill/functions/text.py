@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 # White space as Unicode defines it: ASCII controls, separators, NEL and no-break spaces.
 WS_CLASS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 LETTER_RUN = r"\p{L}+"
-# A u/name mention: 'u/' at the start or after a non-name character, then the name.
-MENTION_PATTERN = r"(?<![\p{L}\p{N}_])u/([A-Za-z0-9_-]+)"
+# A u/name mention: 'u/' (in either case) at the start or after a character that is
+# not a letter, digit or '_', then the name.
+MENTION_PATTERN = r"(?<![\p{L}\p{N}_])[uU]/([A-Za-z0-9_-]+)"
 # Length of the digest prefix that replaces a mentioned name.
 MENTION_DIGEST_CHARS = 16
 
@@ -71,7 +72,7 @@ def mask_mentions(col: Column, salt: str) -> Column:
     digest = lambda name: F.concat(F.lit("u/"), F.substring(salted_name_hash(name, salt), 1, MENTION_DIGEST_CHARS))
     rebuilt = F.array_join(F.transform(parts, lambda p, i: F.when(i % 2 == 1, digest(p)).otherwise(p)), "")
     # The array work runs only for the few texts that hold 'u/' at all.
-    return F.when(col.contains("u/"), rebuilt).otherwise(col)
+    return F.when(col.contains("u/") | col.contains("U/"), rebuilt).otherwise(col)
 
 
 @functools.lru_cache(maxsize=None)
