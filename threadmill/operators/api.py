@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.operators.ingest import stamp_ingest
-from threadmill.schemas import BRONZE_COLUMNS, PIPELINE_VERSION
+from threadmill.schemas import API_SOURCE, BRONZE_COLUMNS, PIPELINE_VERSION
 
 
 def api_kind() -> "F.Column":
@@ -21,7 +21,7 @@ def normalize_api_items(
     items: DataFrame,
     pipeline_version: str = PIPELINE_VERSION,
     ingest_ts: dt.datetime | None = None,
-    ingest_source: str = "praw",
+    ingest_source: str = API_SOURCE,
 ) -> DataFrame:
     """Map API items to bronze rows.
 

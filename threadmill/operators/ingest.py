@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadmill.schemas import BRONZE_COLUMNS, ITEM_FIELDS, ITEM_TYPES, PIPELINE_VERSION
+from threadmill.schemas import BRONZE_COLUMNS, DUMP_SOURCE, ITEM_FIELDS, ITEM_TYPES, PIPELINE_VERSION
 from threadmill.sources.dump import read_dump_fields
 
 
@@ -96,7 +96,7 @@ def stamp_ingest(
 
 def dump_fields_to_bronze(
     fields: DataFrame,
-    ingest_source: str = "pushshift",
+    ingest_source: str = DUMP_SOURCE,
     pipeline_version: str = PIPELINE_VERSION,
     ingest_ts: dt.datetime | None = None,
 ) -> DataFrame:
@@ -109,7 +109,7 @@ def dump_fields_to_bronze(
 def load_dump(
     spark: SparkSession,
     paths: str | Sequence[str],
-    ingest_source: str = "pushshift",
+    ingest_source: str = DUMP_SOURCE,
     pipeline_version: str = PIPELINE_VERSION,
     ingest_ts: dt.datetime | None = None,
 ) -> DataFrame:

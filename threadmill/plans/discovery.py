@@ -75,7 +75,7 @@ def apply_model(spark: SparkSession, tables_dir: str, batch_size: int = 64) -> D
     return models.apply_model(silver, ["body"], load, out, batch_size).select("id", "subreddit", "polarity", "n_cues")
 
 
-# Reference SQL (DuckDB) of summarize_domain with its default parameters.
+# Expected-result SQL (DuckDB) of summarize_domain with its default parameters.
 DOMAIN_SUMMARY_SQL = """
 WITH t AS (
   SELECT trim(head) AS head, trim(head_type) AS head_type, trim(rel_type) AS rel_type,

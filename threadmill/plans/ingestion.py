@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators import api, ingest, messages
-from threadmill.schemas import BRONZE_COLUMNS, PIPELINE_VERSION
+from threadmill.schemas import BRONZE_COLUMNS, DUMP_SOURCE, PIPELINE_VERSION
 from threadmill.session import read_table, workspace
 from threadmill.sources.bronze import append_bronze, read_bronze, read_bronze_folder
 from threadmill.sources.dump import parse_dump_lines, scan_dump
@@ -32,7 +32,7 @@ def dump_lines_to_bronze(
     ingest_ts: dt.datetime | None = None,
 ) -> DataFrame:
     """Bronze rows of the dump lines stored as a table; the same rows a file load gives."""
-    return ingest.dump_fields_to_bronze(dump_line_fields(spark, tables_dir), "pushshift", pipeline_version, ingest_ts)
+    return ingest.dump_fields_to_bronze(dump_line_fields(spark, tables_dir), DUMP_SOURCE, pipeline_version, ingest_ts)
 
 
 def bronze_from_tables(
@@ -74,7 +74,7 @@ def load_dump_to_bronze(
     Running twice appends every row twice, as an append-only table should.
     """
     ts = ingest.load_time(ingest_ts)
-    rows = ingest.load_dump(spark, dump_paths, "pushshift", pipeline_version, ts)
+    rows = ingest.load_dump(spark, dump_paths, DUMP_SOURCE, pipeline_version, ts)
     n = append_bronze(rows, bronze_path)
     loaded = read_bronze_folder(spark, bronze_path).filter(F.col("ingest_ts") == F.lit(ts).cast("timestamp"))
     return n, loaded
@@ -93,7 +93,7 @@ def infer_dump_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stamp_dump_lines(
     spark: SparkSession,
     tables_dir: str,
-    source: str = "pushshift",
+    source: str = DUMP_SOURCE,
     pipeline_version: str = PIPELINE_VERSION,
 ) -> DataFrame:
     """Ingestion metadata of every dump line: one load time, source and version."""
@@ -205,8 +205,8 @@ def bronze_folders(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return read_bronze(spark, paths).select(*BRONZE_COLUMNS)
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs above whose
-# result SQL states exactly; tests compare the jobs with them.
+# Expected-result SQL (DuckDB, tables as views under their names) for the jobs above
+# whose result SQL states exactly; tests compare the jobs with them.
 
 POLLED_ITEM_COUNTS_SQL = """
 SELECT subreddit, polled_at,

@@ -6,6 +6,10 @@ from pyspark.sql import types as T
 
 PIPELINE_VERSION = "0.1.0"
 SCHEMA_VERSION = "v3"
+# ingest_source tags of the two ingestion paths: the historical dump loader and the
+# API poller feeding the message topic.
+DUMP_SOURCE = "pushshift"
+API_SOURCE = "praw"
 
 # Bronze: one flat shape for posts and comments, in this column order.
 BRONZE_SCHEMA = T.StructType(
