@@ -66,3 +66,49 @@ def test_mentions_and_triples_match_brute_force(spark, tables_dir):
                             triples[k] = max(triples.get(k, -1.0), w)
     got_t = {tuple(r)[:8]: r.relation_conf for r in run.cooccurrences().collect()}
     assert got_t == triples
+
+
+def test_languages_match_brute_force(spark, tables_dir):
+    import regex
+
+    from threadmill.plans import cleaning
+
+    # Made-up salt for the test.
+    texts = cleaning.normalized_texts(spark, tables_dir, salt="test-salt").collect()
+    profiles = {}
+    for r in spark.read.parquet(f"{tables_dir}/lang_profiles.parquet").collect():
+        profiles.setdefault(r.token, {})[r.lang] = r.weight
+    expected = {}
+    for r in texts:
+        scores = {}
+        for tok in regex.findall(r"\p{L}+", unicodedata.normalize("NFC", r.body or "").lower()):
+            for lang, w in profiles.get(tok, {}).items():
+                scores[lang] = scores.get(lang, 0.0) + w
+        best = min(scores.items(), key=lambda kv: (-round(kv[1], 9), kv[0]))[0] if scores else None
+        expected[(r.id, r.subreddit)] = best
+    got = {(r.id, r.subreddit): r.lang for r in cleaning.item_languages(spark, tables_dir, salt="test-salt").collect()}
+    assert got == expected
+
+
+def test_claim_status_matches_brute_force(spark, tables_dir):
+    from threadmill.operators.claims import aggregate_claims
+
+    claims = ClaimGraphInputs(spark, tables_dir, salt="test-salt").claim_rows
+    groups = {}
+    for r in claims.collect():
+        groups.setdefault((r.head_entity_id, r.rel_type, r.tail_entity_id), []).append(r)
+    expected = {}
+    for key, rows in groups.items():
+        s = len({r.asserter_hash for r in rows if r.stance == "support" and r.asserter_hash})
+        c = len({r.asserter_hash for r in rows if r.stance == "contest" and r.asserter_hash})
+        sup_scores = [r.score for r in rows if r.stance == "support" and r.score is not None]
+        status = None
+        if min(s, c) >= 2 and min(s, c) / (s + c) >= 0.3:
+            status = "CONTESTED"
+        elif s >= 3 and sup_scores and sum(sup_scores) / len(sup_scores) >= 10 and c / (s + c) < 0.3:
+            status = "CONSENSUS"
+        elif len(rows) == 1 and rows[0].score is not None and rows[0].score >= 10:
+            status = "NICHE"
+        expected[key] = (s, c, status)
+    got = {(r.head, r.rel, r.tail): (r.n_supports, r.n_contests, r.status) for r in aggregate_claims(claims).collect()}
+    assert got == expected

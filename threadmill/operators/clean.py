@@ -178,11 +178,13 @@ def language_scores(
     sums = hits.groupBy(*keys).agg(
         *[F.sum(F.when(F.col("lang") == lang, F.col("weight"))).alias(f"_w{i}") for i, lang in enumerate(langs)]
     )
-    # Highest score wins; on a tie the smaller code, since langs are sorted.
+    # Highest score wins; on a tie the smaller code, since langs are sorted. Sums are
+    # rounded to 9 decimals first, so the summation order across tasks cannot turn a
+    # tie into a win.
     candidates = F.array(
         *[
             F.struct(
-                F.coalesce(F.col(f"_w{i}"), F.lit(float("-inf"))).alias("w"),
+                F.coalesce(F.round(F.col(f"_w{i}"), 9), F.lit(float("-inf"))).alias("w"),
                 F.lit(-i).alias("neg_rank"),
                 F.lit(lang).alias("lang"),
             )
