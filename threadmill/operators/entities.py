@@ -97,12 +97,28 @@ def lsh_candidates(entities: DataFrame, n_bands: int = 24, rows_per_band: int =
 
 
 def neighbour_pairs(entities: DataFrame, candidates: DataFrame, eps: float) -> DataFrame:
-    """Candidate pairs whose cosine, in DOUBLE rounded to 9 decimals, is >= 1 - eps."""
-    va = entities.select(F.col("entity_id").alias("a"), F.col("vector").alias("va"))
-    vb = entities.select(F.col("entity_id").alias("b"), F.col("vector").alias("vb"))
-    scored = candidates.join(va, "a").join(vb, "b").withColumn(
-        "cos", F.round(cosine(F.col("va"), F.col("vb")), COSINE_DECIMALS)
+    """Candidate pairs whose cosine, in DOUBLE rounded to 9 decimals, is >= 1 - eps.
+
+    Dot products are sums over shared non-zero coordinates: the pairs are joined to
+    each side's sparse coordinates and aggregated, with each vector's norm computed
+    once. A pair sharing no coordinate has cosine 0, which can only matter when the
+    threshold is not positive; then the dense cosine is used instead.
+    """
+    if 1.0 - eps <= 0:
+        va = entities.select(F.col("entity_id").alias("a"), F.col("vector").alias("va"))
+        vb = entities.select(F.col("entity_id").alias("b"), F.col("vector").alias("vb"))
+        scored = candidates.join(va, "a").join(vb, "b").withColumn(
+            "cos", F.round(cosine(F.col("va"), F.col("vb")), COSINE_DECIMALS)
+        )
+        return scored.filter(F.col("cos") >= F.lit(1.0 - eps)).select("type", "a", "b", "cos")
+    sp = _sparse(entities)
+    sa = sp.select(F.col("entity_id").alias("a"), "bucket", F.col("w").alias("wa"), F.col("norm").alias("na"))
+    sb = sp.select(F.col("entity_id").alias("b"), "bucket", F.col("w").alias("wb"), F.col("norm").alias("nb"))
+    shared = candidates.join(sa, "a").join(sb, ["b", "bucket"])
+    dots = shared.groupBy("type", "a", "b").agg(
+        F.sum(F.col("wa") * F.col("wb")).alias("dot"), F.first("na").alias("na"), F.first("nb").alias("nb")
     )
+    scored = dots.withColumn("cos", F.round(F.col("dot") / (F.col("na") * F.col("nb")), COSINE_DECIMALS))
     return scored.filter(F.col("cos") >= F.lit(1.0 - eps)).select("type", "a", "b", "cos")
 
 
