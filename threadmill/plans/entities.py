@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from threadmill.functions.vectors import embed_text
 from threadmill.operators import entities as ent
 from threadmill.plans.extraction import ClaimGraphInputs
-from threadmill.plans.registry import folder_fingerprint, session_table
-from threadmill.session import read_table, session_salt, workspace
+from threadmill.plans.registry import session_table
+from threadmill.session import read_table, workspace
 
 
 class EntityRun(ClaimGraphInputs):
