@@ -35,3 +35,26 @@ def test_dedup_stream_drops_repeats(spark, scratch_dir):
     q = deduped.writeStream.format("parquet").option("checkpointLocation", cp).trigger(availableNow=True).start(out)
     q.awaitTermination()
     assert sorted(r.id for r in spark.read.schema(deduped.schema).parquet(out).collect()) == ["a", "b"]
+
+
+def test_dedup_stream_forgets_after_the_delay(spark, scratch_dir):
+    topic, out, cp = (os.path.join(scratch_dir, d) for d in ("topic", "out", "cp"))
+    batches = [
+        [("a", "2025-01-01 00:00:00")],
+        [("z", "2025-01-06 00:00:00")],  # moves the watermark past a's delay
+        [("y", "2025-01-06 00:00:00")],  # a batch in which a's state is dropped
+        [("a", "2025-01-06 00:00:00"), ("z", "2025-01-06 00:00:00")],  # a passes again; z is within its delay
+    ]
+    for n, rows in enumerate(batches):
+        df = _bronze(spark, [i for i, _ in rows]).drop("ingest_ts")
+        stamps = spark.createDataFrame(rows, "id string, ingest_ts string").withColumn("ingest_ts", F.col("ingest_ts").cast("timestamp"))
+        before = set(os.listdir(topic)) if os.path.isdir(topic) else set()
+        write_topic(encode_messages(df.join(stamps, "id").select(*[f.name for f in BRONZE_SCHEMA.fields]).coalesce(1)), topic)
+        for f in set(os.listdir(topic)) - before:
+            os.utime(os.path.join(topic, f), (1_700_000_000 + 10 * n, 1_700_000_000 + 10 * n))
+    stream = read_topic_stream(spark, topic, max_files_per_trigger=1)
+    deduped = dedup_stream(decode_messages(stream), delay="1 day")
+    q = deduped.writeStream.format("parquet").option("checkpointLocation", cp).trigger(availableNow=True).start(out)
+    q.awaitTermination()
+    ids = sorted(r.id for r in spark.read.schema(deduped.schema).parquet(out).collect())
+    assert ids == ["a", "a", "y", "z"]
