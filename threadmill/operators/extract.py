@@ -43,20 +43,27 @@ def gazetteer_keys(gazetteer: DataFrame) -> DataFrame:
     return gazetteer.select(phrase_key_udf(F.col("alias")).alias("key"), "name", "type").distinct()
 
 
-def extract_mentions(silver: DataFrame, gazetteer: DataFrame, keep_sentence: bool = False) -> DataFrame:
+def extract_mentions(
+    silver: DataFrame, gazetteer: DataFrame, keep_sentence: bool = False, word_cues: DataFrame | None = None
+) -> DataFrame:
     """Typed entity mentions found in each sentence from the gazetteer's aliases.
 
     Whole-word, case-insensitive matches; overlaps resolve to the longer, then the
     leftmost match. An alias of several (name, type) pairs gives one row per pair.
     The stage is narrow: spans are found per sentence, then the size-checked,
-    broadcast alias table maps spans to entities.
+    broadcast alias table maps spans to entities. With ``keep_sentence`` the rows
+    also carry ``end`` and the sentence; with ``word_cues`` as well, ``cue_spans``:
+    the sentence's relation-cue occurrences, found in the same pass, for
+    :func:`extract_cooccurrences`.
     """
     aliases = _side_values(gazetteer, "alias")
     keys = bounded_broadcast(gazetteer_keys(gazetteer))
     sent = sentences(silver)
-    spans = sent.select(
-        "id", "subreddit", "sentence_no", "sentence", F.explode(phrase_spans(F.col("sentence"), aliases, True)).alias("s")
-    )
+    cols = [F.explode(phrase_spans(F.col("sentence"), aliases, True)).alias("s")]
+    if keep_sentence and word_cues is not None:
+        cue_list = _side_values(word_cues.filter(F.col("role") == "relation"), "cue")
+        cols.append(phrase_spans(F.col("sentence"), cue_list, False).alias("cue_spans"))
+    spans = sent.select("id", "subreddit", "sentence_no", "sentence", *cols)
     found = spans.select(
         "id",
         "subreddit",
@@ -66,11 +73,12 @@ def extract_mentions(silver: DataFrame, gazetteer: DataFrame, keep_sentence: boo
         F.col("s.end").alias("end"),
         F.col("s.key").alias("key"),
         F.substring(F.col("sentence"), F.col("s.start") + 1, F.col("s.end") - F.col("s.start")).alias("surface"),
+        *(["cue_spans"] if "cue_spans" in spans.columns else []),
     )
     out = found.join(keys, "key").drop("key")
     cols = ["id", "subreddit", "sentence_no", "start", "surface", "name", "type"]
     if keep_sentence:
-        cols += ["end", "sentence"]
+        cols += ["end", "sentence"] + (["cue_spans"] if "cue_spans" in found.columns else [])
     return out.select(*cols)
 
 
@@ -85,37 +93,34 @@ def relation_cues(word_cues: DataFrame) -> DataFrame:
 def extract_cooccurrences(mentions: DataFrame, word_cues: DataFrame) -> DataFrame:
     """Candidate triples: mention a, then a relation cue, then mention b, in one sentence.
 
-    ``mentions`` must carry ``end`` and ``sentence`` (see ``keep_sentence``). Only
-    (a, cue, b) combinations with the cue strictly between the two mentions are
-    formed: mentions are joined to cue occurrences of the same sentence by position,
-    never to every other mention. One row per triple key, with the highest weight.
+    ``mentions`` must carry ``end`` and ``sentence`` (see ``keep_sentence``), and
+    ideally ``cue_spans``; without them the cue occurrences are found per distinct
+    sentence here. Only (a, cue, b) combinations with the cue strictly between the
+    two mentions are formed: each head meets the cues after it within its own row,
+    then tails of the same sentence by an equi-join and a position filter, never
+    every other mention. One row per triple key, with the highest weight.
     """
-    cue_list = _side_values(word_cues.filter(F.col("role") == "relation"), "cue")
     cue_table = bounded_broadcast(relation_cues(word_cues))
-    sentence_rows = mentions.select("id", "subreddit", "sentence_no", "sentence").distinct()
-    cue_spans = sentence_rows.select(
-        "id", "subreddit", "sentence_no", F.explode(phrase_spans(F.col("sentence"), cue_list, False)).alias("c")
-    ).select(
-        "id",
-        "subreddit",
-        "sentence_no",
-        F.col("c.start").alias("c_start"),
-        F.col("c.end").alias("c_end"),
-        F.col("c.key").alias("key"),
-    )
-    cues = cue_spans.join(cue_table, "key").drop("key")
     sent_key = ["id", "subreddit", "sentence_no"]
+    if "cue_spans" not in mentions.columns:
+        cue_list = _side_values(word_cues.filter(F.col("role") == "relation"), "cue")
+        sentence_rows = mentions.select(*sent_key, "sentence").distinct()
+        cue_rows = sentence_rows.select(*sent_key, phrase_spans(F.col("sentence"), cue_list, False).alias("cue_spans"))
+        mentions = mentions.join(cue_rows, sent_key)
     heads = mentions.select(
         *sent_key,
         F.col("end").alias("a_end"),
         F.col("name").alias("head"),
         F.col("type").alias("head_type"),
         F.col("sentence").alias("evidence"),
-    )
+        F.explode("cue_spans").alias("c"),
+    ).filter(F.col("c.start") >= F.col("a_end"))
+    with_cue = heads.select(
+        *sent_key, "head", "head_type", "evidence", F.col("c.end").alias("c_end"), F.col("c.key").alias("key")
+    ).join(cue_table, "key")
     tails = mentions.select(
         *sent_key, F.col("start").alias("b_start"), F.col("name").alias("tail"), F.col("type").alias("tail_type")
     )
-    with_cue = heads.join(cues, sent_key).filter(F.col("c_start") >= F.col("a_end"))
     triples = with_cue.join(tails, sent_key).filter(
         (F.col("b_start") >= F.col("c_end")) & (F.col("head") != F.col("tail"))
     )

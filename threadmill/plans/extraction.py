@@ -44,7 +44,9 @@ class ClaimGraphInputs:
     def mention_rows(self) -> DataFrame:
         """Mentions with their sentence and end offset, as a table of the session."""
         if self._mentions is None:
-            build = lambda: extract.extract_mentions(self.silver, self.table("gazetteer"), keep_sentence=True)
+            build = lambda: extract.extract_mentions(
+                self.silver, self.table("gazetteer"), keep_sentence=True, word_cues=self.table("word_cues")
+            )
             self._mentions = session_table(self.spark, self.key("mentions"), build, "mentions")
         return self._mentions
 
