@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.llm import language, quality, toxicity
+from threadmill.llm import language, quality, rules, toxicity
 from threadmill.llm.learning import fold
-from threadmill.session import read_table
+from threadmill.session import cut_lineage, read_table
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
@@ -36,3 +36,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold("doc_id", 4) == 2
     trees = language.train(docs.filter(~held_out))
     return language.identify(docs.select("doc_id", "text"), trees).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts of every document and whether the rules keep it, by language."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    good = read_table(spark, root, "labels").filter("quality = 1")
+    counted = cut_lineage(rules.measure_texts(docs).drop("text"), "document-counts")
+    cutoffs = rules.false_rejection_cutoffs(counted, good, "lang")
+    return rules.apply_rules(counted, cutoffs, "lang").drop("lang")
