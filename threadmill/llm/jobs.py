@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.llm import language, quality, rules, toxicity
+from threadmill.llm import contamination, language, quality, rules, toxicity
 from threadmill.llm.learning import fold
 from threadmill.session import cut_lineage, read_table
 
@@ -45,3 +45,17 @@ def document_rules(spark: SparkSession, root: str) -> DataFrame:
     counted = cut_lineage(rules.measure_texts(docs).drop("text"), "document-counts")
     cutoffs = rules.false_rejection_cutoffs(counted, good, "lang")
     return rules.apply_rules(counted, cutoffs, "lang").drop("lang")
+
+
+def document_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that repeat ten consecutive words of a benchmark item."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = contamination.contamination(docs, read_table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
