@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.llm import contamination, language, quality, rules, toxicity
+from threadmill.llm import chat, contamination, language, quality, rules, toxicity
 from threadmill.llm.learning import fold
 from threadmill.session import cut_lineage, read_table
 
@@ -59,3 +59,22 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def conversation_texts(conversations: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) and digest what can be read back.
+
+    Returns conv_id, n_turns, turns_sha256 over role and text of all turns, the length and
+    digest of the text to learn, and the length of the whole training text.
+    """
+    rendered = chat.render(chat.final_messages(chat.message_events(conversations)))
+    read = rendered.select("conv_id", "n_turns", chat.full_text("segments").alias("formatted"), chat.loss_text("segments").alias("loss"))
+    turns = F.array_join(F.transform(chat.read_turns("formatted"), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(turns.cast("binary"), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
