@@ -6,10 +6,10 @@ labels (doc_id, quality, toxic) and benchmark (item_id, text).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.llm import chat, contamination, language, quality, rules, toxicity
+from threadmill.llm import chat, contamination, language, packing, quality, rules, shards, toxicity
 from threadmill.llm.learning import fold
 from threadmill.session import cut_lineage, read_table
 
@@ -78,3 +78,22 @@ def conversation_texts(conversations: DataFrame) -> DataFrame:
         F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, shuffled into 40 shards whose row counts differ by one at most."""
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    docs = read_table(spark, root, "documents")
+    sized = docs.select("doc_id", (F.octet_length(data) + 16).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.lit("rows").alias("law"))
+    return shards.shuffle_into_shards(sized, 40).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of byte tokens, each text with an end token."""
+    docs = read_table(spark, root, "documents")
+    return packing.pack(docs.select("doc_id", byte_tokens().alias("length")))
+
+
+def byte_tokens() -> Column:
+    """Tokens of ``text`` for a model that reads bytes: one a byte, and an end token."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + 1
