@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.llm import chat, contamination, language, packing, quality, rules, shards, toxicity
+from threadmill.llm import automaton, chat, contamination, language, ngram_join, packing, quality, rules, shards, toxicity
 from threadmill.llm.learning import fold
 from threadmill.session import cut_lineage, read_table
 
@@ -97,3 +97,17 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def byte_tokens() -> Column:
     """Tokens of ``text`` for a model that reads bytes: one a byte, and an end token."""
     return F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+
+
+def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of every document; one fold in five is held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 5) == 1
+    marked = docs.withColumn("held_out", held_out)
+    columns = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return automaton.score_texts(marked, ~held_out).select(columns)
+
+
+def document_links(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate classes of all documents: 80 % of their five-word sequences in common."""
+    return ngram_join.similar_documents(read_table(spark, root, "documents").select("doc_id", "text"))
