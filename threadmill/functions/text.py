@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,11 +86,6 @@ def pictographic_chars() -> str:
     property only in planes 0 and 1, so those are scanned.
     """
     selectors = list(range(0xFE00, 0xFE10)) + list(range(0xE0100, 0xE01F0))
-    try:
-        import regex
-    except ImportError:  # without the module, fall back to the main emoji blocks
-        blocks = list(range(0x2600, 0x27C0)) + list(range(0x1F000, 0x1FB00))
-        return "".join(chr(c) for c in blocks + selectors)
     prop = regex.compile(r"\p{Extended_Pictographic}")
     found = [cp for cp in range(0x20000) if not 0xD800 <= cp <= 0xDFFF and prop.match(chr(cp))]
     return "".join(chr(c) for c in found + selectors)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadmill.functions.vectors import cosine, embed_text
+from threadmill.functions.vectors import embed_text
 from threadmill.session import cut_lineage
 
 # Cosines are rounded to this many decimals before a threshold applies.
@@ -83,13 +85,19 @@ def _band_udf(n_bands: int, rows_per_band: int, seed: int):
     return bands
 
 
-def lsh_candidates(entities: DataFrame, n_bands: int = 24, rows_per_band: int = 4, seed: int = 7) -> DataFrame:
+def signature_bands(eps: float, rows_per_band: int = 10, recall: float = 0.95) -> int:
+    """Bands that let a pair at cosine 1 - ``eps`` share one with chance ``recall``."""
+    same_side = 1 - math.acos(1 - eps) / math.pi
+    return math.ceil(math.log(1 - recall) / math.log1p(-(same_side**rows_per_band)))
+
+
+def lsh_candidates(entities: DataFrame, eps: float, rows_per_band: int = 10, seed: int = 7) -> DataFrame:
     """Pairs (a, b), a < b, of one type whose random-hyperplane signatures share a band.
 
     Close vectors collide with high probability; distant pairs may collide and are
     removed by the exact check, so pairs can be missed but never invented.
     """
-    bands = _band_udf(n_bands, rows_per_band, seed)
+    bands = _band_udf(signature_bands(eps, rows_per_band), rows_per_band, seed)
     keyed = entities.select("entity_id", "type", F.explode(bands(F.col("vector"))).alias("band"))
     a = keyed.select(F.col("entity_id").alias("a"), "type", "band")
     b = keyed.select(F.col("entity_id").alias("b"), "type", "band")
@@ -101,16 +109,8 @@ def neighbour_pairs(entities: DataFrame, candidates: DataFrame, eps: float) -> D
 
     Dot products are sums over shared non-zero coordinates: the pairs are joined to
     each side's sparse coordinates and aggregated, with each vector's norm computed
-    once. A pair sharing no coordinate has cosine 0, which can only matter when the
-    threshold is not positive; then the dense cosine is used instead.
+    once. A pair sharing no coordinate has cosine 0, under any threshold.
     """
-    if 1.0 - eps <= 0:
-        va = entities.select(F.col("entity_id").alias("a"), F.col("vector").alias("va"))
-        vb = entities.select(F.col("entity_id").alias("b"), F.col("vector").alias("vb"))
-        scored = candidates.join(va, "a").join(vb, "b").withColumn(
-            "cos", F.round(cosine(F.col("va"), F.col("vb")), COSINE_DECIMALS)
-        )
-        return scored.filter(F.col("cos") >= F.lit(1.0 - eps)).select("type", "a", "b", "cos")
     sp = _sparse(entities)
     sa = sp.select(F.col("entity_id").alias("a"), "bucket", F.col("w").alias("wa"), F.col("norm").alias("na"))
     sb = sp.select(F.col("entity_id").alias("b"), "bucket", F.col("w").alias("wb"), F.col("norm").alias("nb"))
@@ -122,19 +122,19 @@ def neighbour_pairs(entities: DataFrame, candidates: DataFrame, eps: float) -> D
     return scored.filter(F.col("cos") >= F.lit(1.0 - eps)).select("type", "a", "b", "cos")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(v, label): the smallest vertex id of each vertex's component.
 
     Min-label propagation with pointer jumping; each round is a join and an
-    aggregation, and the labels are checkpointed so the lineage stays short. Raises
-    if the labels have not settled after ``max_rounds`` rounds.
+    aggregation, and the labels are stored so the lineage stays short. Labels only ever
+    fall, so the rounds end by themselves.
     """
     labels = vertices.select(F.col("v"), F.col("v").alias("label"))
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
     labels = cut_lineage(labels)
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
         merged = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
         parent = merged.select(F.col("v").alias("label"), F.col("label").alias("grand"))
@@ -146,7 +146,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def dbscan(entities: DataFrame, pairs: DataFrame, min_pts: int = 2) -> DataFrame:
@@ -188,7 +187,9 @@ def cluster_aliases(entities: DataFrame, eps: float, min_pts: int = 2, exact: bo
     """
     if eps is None:
         raise ValueError("eps is required")
-    candidates = prefix_candidates(entities, 1.0 - eps) if exact else lsh_candidates(entities)
+    if not 0 < eps < 1:
+        raise ValueError("eps must lie between 0 and 1: from 1 on, names that share nothing would be neighbours")
+    candidates = prefix_candidates(entities, 1.0 - eps) if exact else lsh_candidates(entities, eps)
     pairs = cut_lineage(neighbour_pairs(entities, candidates, eps))
     return dbscan(entities, pairs, min_pts)
 

@@ -54,12 +54,12 @@ def hash_sample(df: DataFrame, key: Column, n: int, seed: str, sample: str) -> D
     """The first ``n`` distinct keys in SHA-256 order of seed, ':', key, numbered from 1.
 
     Ordering by a keyed hash instead of a random number makes the sample
-    repeatable; a top-n with a global window is planned as a bounded sort.
+    repeatable. Only the ``n`` keys drawn are put in order together.
     """
     keys = df.select(key.cast("string").alias("item_key")).distinct()
     ordered = keys.withColumn("_h", sha256_hex(F.concat(F.lit(seed), F.lit(":"), F.col("item_key"))))
-    w = Window.orderBy("_h", "item_key")
-    picked = ordered.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= n)
+    drawn = ordered.orderBy("_h", "item_key").limit(n)
+    picked = drawn.withColumn("position", F.row_number().over(Window.orderBy("_h", "item_key")))
     return picked.select(F.lit(sample).alias("sample"), "item_key", F.col("position").cast("int"))
 
 

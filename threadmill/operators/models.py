@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Models loaded in this Python worker, by loader; a worker process serves many tasks,
-# so each model is loaded once per worker rather than once per task or batch.
-_LOADED: dict[Any, Any] = {}
+# The model loaded last in this Python worker, by the digest of its pickled loader. A
+# worker process serves many tasks, each with a new copy of the loader.
+_LOADED: dict[str, Any] = {}
 
 
-def _model(load_model: Callable[[], Any]) -> Any:
-    key = getattr(load_model, "cache_key", None) or load_model
+def _model(key: str, load_model: Callable[[], Any]) -> Any:
     if key not in _LOADED:
+        _LOADED.clear()
         _LOADED[key] = load_model()
     return _LOADED[key]
 
@@ -40,8 +42,10 @@ def apply_model(
     result_schema = T.StructType([distinct.schema[c] for c in cols] + list(out_schema.fields))
     out_names = [f.name for f in out_schema.fields]
 
+    key = hashlib.sha256(cloudpickle.dumps(load_model)).hexdigest()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _model(load_model)
+        model = _model(key, load_model)
         for batch in batches:
             for start in range(0, len(batch), batch_size):
                 chunk = batch.iloc[start : start + batch_size].reset_index(drop=True)

@@ -45,9 +45,8 @@ def stratified_sample(posts: DataFrame, n: int = 1000, seed: str = "0", topic_co
         F.expr("percentile_disc(0.75) within group (order by _len)").alias("q_len"),
     ).collect()[0]
     with_cuts = base.withColumns({"q_score": F.lit(cuts["q_score"]), "q_len": F.lit(cuts["q_len"])})
-    top = with_cuts.filter(F.col("score") >= F.col("q_score")).withColumn(
-        "_r", F.row_number().over(Window.orderBy("_h", "subreddit"))
-    ).filter(F.col("_r") <= n_top).select("id", "subreddit", F.lit("top").alias("stratum"))
+    best = with_cuts.filter(F.col("score") >= F.col("q_score"))
+    top = best.orderBy("_h", "subreddit").limit(n_top).select("id", "subreddit", F.lit("top").alias("stratum"))
     rest = with_cuts.join(top.select("id", "subreddit"), ["id", "subreddit"], "left_anti")
     # Only the first n_long ranks of a topic can be chosen; filtering on the rank lets
     # Spark limit each topic before the shuffle, so a topic with most posts is cheap.
@@ -56,14 +55,12 @@ def stratified_sample(posts: DataFrame, n: int = 1000, seed: str = "0", topic_co
         .withColumn("_topic_rank", F.row_number().over(Window.partitionBy("_topic").orderBy("_h", "subreddit")))
         .filter(F.col("_topic_rank") <= n_long)
     )
-    long = long_pool.withColumn(
-        "_r", F.row_number().over(Window.orderBy("_topic_rank", F.asc_nulls_first("_topic"), "_h"))
-    ).filter(F.col("_r") <= n_long).select("id", "subreddit", F.lit("long").alias("stratum"))
+    spread = long_pool.orderBy("_topic_rank", F.asc_nulls_first("_topic"), "_h").limit(n_long)
+    long = spread.select("id", "subreddit", F.lit("long").alias("stratum"))
     chosen = top.unionByName(long)
     remaining = base.join(chosen.select("id", "subreddit"), ["id", "subreddit"], "left_anti")
-    recent = remaining.withColumn(
-        "_r", F.row_number().over(Window.orderBy(F.desc_nulls_last("created_utc"), "id", "subreddit"))
-    ).filter(F.col("_r") <= n_recent).select("id", "subreddit", F.lit("recent").alias("stratum"))
+    newest = remaining.orderBy(F.desc_nulls_last("created_utc"), "id", "subreddit").limit(n_recent)
+    recent = newest.select("id", "subreddit", F.lit("recent").alias("stratum"))
     return chosen.unionByName(recent)
 
 
@@ -108,7 +105,11 @@ def score_percentiles(posts: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def cluster_topics(posts: DataFrame, k: int = 10, seed: int = 1, num_features: int = 1 << 16) -> DataFrame:
-    """Topic ids from a k-means fit on TF-IDF vectors of lower-cased word tokens."""
+    """Topic ids from a k-means fit on TF-IDF vectors of lower-cased word tokens.
+
+    The fit draws its first centres partition by partition, so the posts are dealt to a
+    fixed number of partitions in a fixed order: any session setting gives the same topics.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
@@ -120,5 +121,6 @@ def cluster_topics(posts: DataFrame, k: int = 10, seed: int = 1, num_features: i
         KMeans(featuresCol="_tfidf", predictionCol="_topic", k=k, seed=seed),
     ]
     data = posts.select("id", "subreddit", F.coalesce("body", F.lit("")).alias("_text"))
+    data = data.repartition(64, "id", "subreddit").sortWithinPartitions("id", "subreddit", "_text")
     model = Pipeline(stages=stages).fit(data)
     return model.transform(data).select("id", "subreddit", F.col("_topic").cast("int").alias("topic"))

@@ -22,7 +22,7 @@ from threadmill.session import cut_lineage
 
 def utc_date(epoch_seconds):
     """UTC calendar date of an epoch-seconds column, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86400)).try_cast("int"))
 
 
 def clean_survivors(

@@ -12,12 +12,17 @@ from threadmill.plans.ingestion import bronze_from_tables, dump_lines_to_bronze
 from threadmill.operators.messages import decode_messages
 from threadmill.schemas import PIPELINE_VERSION, SCHEMA_VERSION, SILVER_SCHEMA
 from threadmill.plans.registry import folder_fingerprint, remember, session_table
-from threadmill.session import read_table, session_salt, workspace
+from threadmill.session import cut_lineage, read_table, session_salt, workspace
 
 
-def validated_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every bronze row with the list of validation rules it fails."""
-    return clean.with_reasons(bronze_from_tables(spark, tables_dir))
+def validated_bronze(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Every bronze row with the list of validation rules it fails.
+
+    Rows that fail one are appended to the quarantine table, by default a new folder.
+    """
+    checked = cut_lineage(clean.with_reasons(bronze_from_tables(spark, tables_dir)), "checked-bronze")
+    checked.filter(F.size("reasons") > 0).write.mode("append").parquet(quarantine_path or workspace(spark, "quarantine"))
+    return checked
 
 
 def deduplicated_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +108,7 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _silver_key(spark: SparkSession, tables_dir: str, salt: str | None, keep, pipeline_version, schema_version):
-    return ("silver", folder_fingerprint(tables_dir), session_salt(spark, salt), tuple(keep), pipeline_version, schema_version)
+    return ("silver", folder_fingerprint(spark, tables_dir), session_salt(spark, salt), tuple(keep), pipeline_version, schema_version)
 
 
 def materialized_silver(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:

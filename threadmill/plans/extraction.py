@@ -9,7 +9,7 @@ from threadmill.operators import claims as claim_ops
 from threadmill.operators import extract
 from threadmill.plans.cleaning import materialized_silver
 from threadmill.plans.registry import folder_fingerprint, remember, session_table
-from threadmill.session import read_table, session_salt, workspace
+from threadmill.session import cut_lineage, read_table, session_salt, workspace
 
 
 class ClaimGraphInputs:
@@ -32,7 +32,7 @@ class ClaimGraphInputs:
 
     def key(self, *parts) -> tuple:
         """Registry key of a table derived from this run's inputs."""
-        return (folder_fingerprint(self.tables_dir), session_salt(self.spark, self.salt)) + parts
+        return (folder_fingerprint(self.spark, self.tables_dir), session_salt(self.spark, self.salt)) + parts
 
     @property
     def silver(self) -> DataFrame:
@@ -96,16 +96,13 @@ def cooccurrence_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def domain_filtered_triples(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
-    """Candidate triples flagged in or out of the domain schema; rejects are written."""
+    """Candidate triples flagged in or out of the domain schema.
+
+    Those outside are appended to ``rejects_path``, by default a new folder.
+    """
     checked = ClaimGraphInputs(spark, tables_dir).domain_checked()
-    path = workspace(spark, "triples") if rejects_path is None else None
-    base = path or ""
-    out_path = f"{base}/all" if path else rejects_path
-    checked.write.mode("overwrite").parquet(out_path)
-    written = spark.read.parquet(out_path)
-    written.filter(~F.col("in_domain")).write.mode("append").parquet(
-        f"{base}/rejects" if path else f"{rejects_path}-rejects"
-    )
+    written = cut_lineage(checked, "triples")
+    written.filter(~F.col("in_domain")).write.mode("append").parquet(rejects_path or workspace(spark, "rejected-triples"))
     return written
 
 

@@ -2,13 +2,12 @@
 
 A pipeline builds silver once and its gold jobs read the table; jobs here do the same
 within a session. A table is keyed by the session, the input folder (with its files'
-names, sizes and times where the folder is local), the salt and the parameters, so a
+names, sizes and times), the salt and the parameters, so a
 changed input or parameter builds a new table. Tables live under the checkpoint root.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +17,13 @@ from threadmill.session import workspace
 _BUILT: dict[tuple, str] = {}
 
 
-def folder_fingerprint(path: str) -> tuple:
-    """Names, sizes and modification times of the files under a local folder."""
-    if not os.path.isdir(path):
-        return (path,)
-    entries = []
-    for root, _, files in os.walk(path):
-        for f in files:
-            p = os.path.join(root, f)
-            st = os.stat(p)
-            entries.append((os.path.relpath(p, path), st.st_size, int(st.st_mtime)))
-    return (path, tuple(sorted(entries)))
+def folder_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the files under a folder.
+
+    Spark lists the folder, so any file system it can read works; no content is read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return (path, tuple(sorted(map(tuple, files.select("path", "length", "modificationTime").collect()))))
 
 
 def session_table(

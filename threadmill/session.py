@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Side tables (gazetteer, cue words, label tables, ...) are broadcast only below this
-# many rows; above it the join falls back to a shuffle join.
+# many rows and bytes; above them the join falls back to a shuffle join.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 * 2**20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,40 +52,28 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-# Row counts and rows of side tables already checked in this session, by the
-# semantic hash of their plan (the same table read the same way hashes alike).
-_SIDE_COUNTS: dict[tuple, int] = {}
-_SIDE_ROWS: dict[tuple, list] = {}
-
-
-def _plan_key(df: DataFrame) -> tuple:
-    return (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(df.columns))
-
-
-def side_count(df: DataFrame) -> int:
-    """Row count of a side table, counted once per session."""
-    key = _plan_key(df)
-    if key not in _SIDE_COUNTS:
-        _SIDE_COUNTS[key] = df.count()
-    return _SIDE_COUNTS[key]
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether the table, measured now, has at most so many rows and bytes (as JSON)."""
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def side_rows(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list:
-    """Rows of a small side table, collected once per session after a size check."""
-    key = _plan_key(df)
-    if key not in _SIDE_ROWS:
-        if side_count(df) > max_rows:
-            raise ValueError(f"side table exceeds {max_rows} rows")
-        _SIDE_ROWS[key] = df.collect()
-    return _SIDE_ROWS[key]
+    """Rows of a side table that every task needs whole, such as a list of phrases.
+
+    The table is read afresh on every call. A table too large for a task is refused.
+    """
+    if not is_small(df, max_rows):
+        raise ValueError(f"a side table that every task holds must stay under {max_rows} rows and {BROADCAST_MAX_BYTES} bytes")
+    return df.collect()
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven to be at most ``max_rows``.
+    """Broadcast ``df`` only when its measured size is within the bounds.
 
     Larger inputs are returned unchanged, so the join planner picks a shuffle join.
     """
-    return F.broadcast(df) if side_count(df) <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

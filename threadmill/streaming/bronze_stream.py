@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.operators.messages import decode_messages
 
+PROGRESS_CONF = "spark.sql.streaming.numRecentProgressUpdates"
+
 
 def start_topic_to_bronze(
     messages: DataFrame,
@@ -58,6 +60,9 @@ def drain_topic_to_bronze(
     Returns the number of messages appended by this run; a rerun with no new
     messages appends none.
     """
+    kept = messages.sparkSession.conf.get(PROGRESS_CONF)
+    # A query keeps only its last reports; all are needed to add up the rows.
+    messages.sparkSession.conf.set(PROGRESS_CONF, str(2**31 - 1))
     query = start_topic_to_bronze(
         messages,
         bronze_path,
@@ -66,6 +71,7 @@ def drain_topic_to_bronze(
         fmt=fmt,
         available_now=True,
     )
+    messages.sparkSession.conf.set(PROGRESS_CONF, kept)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -81,7 +87,9 @@ def dedup_stream(
     """Drop re-polled and re-sent items within ``delay`` of event time.
 
     The first copy of a key wins; state for a key is dropped once the watermark
-    passes its first event time plus the delay, so memory stays bounded. Rows whose
+    passes its first event time plus the delay, so memory stays bounded. Rows older than
+    the watermark are dropped even when they are the first copy, since nothing is known
+    of their keys any more: choose a ``delay`` above the longest lateness. Rows whose
     key or event time is null cannot be matched and pass through unchanged.
     """
     has_key = F.lit(True)
