@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SALTS = 256  # parts in which a label's ids are ranked first
+
 
 def fold(doc_id: Column | str, folds: int) -> Column:
     """A stable fold number from the id alone: crc32 of its text, modulo ``folds``.
@@ -29,13 +31,12 @@ def training_texts(docs: DataFrame, labels: DataFrame, per_class: int, max_chars
     """
     lengths = docs.select("doc_id", F.length("text").alias("chars")).filter(F.col("chars").between(1, max_chars)).select("doc_id")
     known = labels.select("doc_id", F.col("label")).dropna()
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    chosen = (
-        known.join(lengths, "doc_id", "left_semi")
-        .withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= per_class)
-        .select("doc_id", "label")
-    )
+    chosen = known.join(lengths, "doc_id", "left_semi").withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
+    # A label may hold most rows, so the first of each salt are found before they meet.
+    for group in (["label", "salt"], ["label"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_class)
+    chosen = chosen.select("doc_id", "label")
     texts = docs.select("doc_id", "text").filter(F.length("text").between(1, max_chars))
     drawn = texts.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id", F.lit(seed)), "text", "label")
     return drawn.select("text", "label").toPandas()
