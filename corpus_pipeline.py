@@ -7,6 +7,7 @@ last return the columns of the documents unchanged.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,27 +27,25 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that the quality rules turn away, with cutoffs by language."""
-    counted = rules.measure_texts(docs.select(F.struct("*").alias("doc"), "doc_id", "text", "lang")).drop("text")
-    counted = cut_lineage(counted, "document-counts")
+    rows = _numbered(docs)
+    counted = cut_lineage(rules.measure_texts(rows.select("row", "doc.doc_id", "doc.text", "doc.lang")).drop("text"), "document-counts")
     good = read_table(spark, sf_dir, "labels").filter("quality = 1")
-    cutoffs = rules.false_rejection_cutoffs(counted.drop("doc"), good, "lang")
-    return rules.apply_rules(counted, cutoffs, "lang").filter("kept").select("doc.*")
+    cutoffs = rules.false_rejection_cutoffs(counted, good, "lang")
+    return _without(rows, rules.apply_rules(counted, cutoffs, "lang").filter("NOT kept").select("row"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that links of 80 % similarity connect."""
     rows = _numbered(docs)
     classes = ngram_join.similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"))
-    others = classes.filter("doc_id != class_id").select(F.col("doc_id").alias("row"))
-    return rows.join(bounded_broadcast(cut_lineage(others, "near-duplicates")), "row", "left_anti").select("doc.*")
+    return _without(rows, classes.filter("doc_id != class_id").select(F.col("doc_id").alias("row")))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten consecutive words of a benchmark item."""
     rows = _numbered(docs)
     found = contamination.contamination(rows.select(F.col("row").alias("doc_id"), "doc.text"), read_table(spark, sf_dir, "benchmark"))
-    leaked = found.filter("n_hit > 0").select(F.col("doc_id").alias("row"))
-    return rows.join(bounded_broadcast(cut_lineage(leaked, "leaked")), "row", "left_anti").select("doc.*")
+    return _without(rows, found.filter("n_hit > 0").select(F.col("doc_id").alias("row")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +54,21 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a stored number for each row, whatever their ids are."""
-    return cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    """The documents (doc) with a name for each row, whatever their ids are.
+
+    A row is named by its file and its place there, so no copy is needed. Documents that do
+    not come straight from files are stored first.
+    """
+    place = F.concat(F.hex(F.xxhash64("_metadata.file_path")), F.lit(":"), F.col("_metadata.row_index")).alias("row")
+    try:
+        return docs.select(place, F.struct("*").alias("doc"))
+    except AnalysisException:
+        return cut_lineage(docs, "documents").select(place, F.struct("*").alias("doc"))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` but for those named in ``dropped``."""
+    return rows.join(bounded_broadcast(cut_lineage(dropped, "dropped")), "row", "left_anti").select("doc.*")
 
 
 STAGES = [
