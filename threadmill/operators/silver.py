@@ -79,8 +79,7 @@ def build_silver(
     return silver_rows(labelled, pipeline_version, schema_version), rejected
 
 
-def upsert_silver(
-    silver: DataFrame,
+def silver_changes(
     old_bronze: DataFrame,
     new_bronze: DataFrame,
     profiles: DataFrame,
@@ -91,13 +90,11 @@ def upsert_silver(
     pipeline_version: str = PIPELINE_VERSION,
     schema_version: str = SCHEMA_VERSION,
 ) -> DataFrame:
-    """Merge newly arrived bronze rows into silver on (id, subreddit).
+    """What newly arrived bronze rows change in silver, one row per touched (id, subreddit).
 
-    Only keys touched by valid new rows are rebuilt, from all their bronze rows (old
-    bronze is read back for those keys alone). A rebuilt key that now fails the
-    filters leaves silver, one that passes enters it; rows of untouched keys pass
-    through unchanged. The result equals silver rebuilt from all bronze, and applying
-    the same new rows again changes nothing.
+    Only keys of valid new rows are rebuilt, from all their bronze rows (old bronze is
+    read back for those keys alone). ``item`` is the key's new silver row, or null when
+    the key now fails the filters and leaves silver.
     """
     new_valid, _ = enforce_schema(new_bronze)
     touched = new_valid.select(*ITEM_KEY).distinct()
@@ -106,8 +103,17 @@ def upsert_silver(
     survivors = cut_lineage(dedup_items(history.unionByName(new_valid)))
     labelled = clean_survivors(survivors, profiles, salt, keep, min_score, min_chars)
     rebuilt = silver_rows(labelled, pipeline_version, schema_version)
-    untouched = silver.join(touched, list(ITEM_KEY), "left_anti")
-    return untouched.unionByName(rebuilt)
+    return touched.join(rebuilt.select(*ITEM_KEY, F.struct(*SILVER_COLUMNS).alias("item")), list(ITEM_KEY), "left")
+
+
+def merge_changes(silver: DataFrame, changes: DataFrame) -> DataFrame:
+    """Silver as it stands after ``changes`` (see :func:`silver_changes`).
+
+    The result equals silver rebuilt from all bronze, and merging the same changes again
+    changes nothing.
+    """
+    untouched = silver.join(changes.select(*ITEM_KEY), list(ITEM_KEY), "left_anti")
+    return untouched.unionByName(changes.filter("item IS NOT NULL").select("item.*"))
 
 
 def dominant_language(silver: DataFrame) -> DataFrame:

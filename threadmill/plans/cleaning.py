@@ -153,22 +153,31 @@ def silver_upsert(
     tables_dir: str,
     salt: str | None = None,
     silver_path: str | None = None,
+    changes_path: str | None = None,
 ) -> DataFrame:
-    """Silver of the dump load, then the topic's rows merged into it on (id, subreddit).
+    """Merge the topic's rows into the silver of the dump load on (id, subreddit).
 
-    The merged table is written as a new version of silver and returned.
+    ``silver_path`` names that silver; without it, it is built first. Its files are left
+    alone: the touched keys go to a table of changes, merged whenever silver is read.
     """
     salt = session_salt(spark, salt)
     profiles = read_table(spark, tables_dir, "lang_profiles")
     old_bronze = dump_lines_to_bronze(spark, tables_dir)
     new_bronze = decode_messages(read_table(spark, tables_dir, "messages"))
-    base, _ = silver_ops.build_silver(old_bronze, profiles, salt)
-    base_path = workspace(spark, "silver-base")
-    write_silver(base, base_path)
-    merged = silver_ops.upsert_silver(read_silver(spark, base_path), old_bronze, new_bronze, profiles, salt)
-    silver_path = silver_path or workspace(spark, "silver-merged")
-    write_silver(merged, silver_path)
-    return read_silver(spark, silver_path)
+    if silver_path is None:
+        silver_path = workspace(spark, "silver")
+        write_silver(silver_ops.build_silver(old_bronze, profiles, salt)[0], silver_path)
+    changes_path = changes_path or workspace(spark, "silver-changes")
+    silver_ops.silver_changes(old_bronze, new_bronze, profiles, salt).write.parquet(changes_path)
+    return read_changed_silver(spark, silver_path, [changes_path])
+
+
+def read_changed_silver(spark: SparkSession, silver_path: str, changes_paths: Sequence[str]) -> DataFrame:
+    """Silver with its tables of changes merged in, oldest first."""
+    silver = read_silver(spark, silver_path)
+    for path in changes_paths:
+        silver = silver_ops.merge_changes(silver, spark.read.parquet(path))
+    return silver
 
 
 def community_languages(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
