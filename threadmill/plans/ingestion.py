@@ -144,11 +144,13 @@ def publish_polls(
     topic_path: str | None = None,
     topic: str = DEFAULT_TOPIC,
     bootstrap: str | None = None,
+    counts_path: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Publish every polled item as a keyed message; return (messages, per-community counts).
 
     With no broker and no folder given, the topic is a new message folder under the
-    checkpoint root. Counts are read from what was published.
+    checkpoint root. The counts (subreddit, n) are taken from what was published and
+    appended to the table at ``counts_path``, by default a new folder.
     """
     msgs = encode_api_items(spark, tables_dir)
     if bootstrap is not None:
@@ -165,12 +167,19 @@ def publish_polls(
         .groupBy("subreddit")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return published.select("key", "value", "topic"), counts
+    counts_path = counts_path or workspace(spark, "published-counts")
+    counts.write.mode("append").parquet(counts_path)
+    return published.select("key", "value", "topic"), spark.read.parquet(counts_path)
 
 
-def poll_to_topic(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Publish the polled items to a new topic folder and return the published messages."""
-    published, _ = publish_polls(spark, tables_dir, topic=topic)
+def poll_to_topic(
+    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, counts_path: str | None = None
+) -> DataFrame:
+    """Publish the polled items to a new topic folder and return the published messages.
+
+    The number of items published per community is reported in the table at ``counts_path``.
+    """
+    published, _ = publish_polls(spark, tables_dir, topic=topic, counts_path=counts_path)
     return published
 
 
