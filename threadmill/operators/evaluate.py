@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.functions.text import sha256_hex
+from threadmill.functions.text import sha256_hex, trim_ws
 
 
 def set_metrics(predicted: DataFrame, truth: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,7 +63,30 @@ def hash_sample(df: DataFrame, key: Column, n: int, seed: str, sample: str) -> D
     return picked.select(F.lit(sample).alias("sample"), "item_key", F.col("position").cast("int"))
 
 
-def review_precision(sample: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Per sample, the share of reviewed items judged correct (verdicts: item_key, correct)."""
-    joined = sample.join(verdicts, "item_key")
-    return joined.groupBy("sample").agg(F.avg(F.col("correct").cast("double")).alias("precision"))
+def review_precision(verdicts: DataFrame, current: DataFrame, samples: Sequence[str]) -> DataFrame:
+    """Precision of each sample's current items by the reviewers' latest verdicts.
+
+    ``verdicts``: sample, item_key, key (names the item in ``current``), reviewer, verdict,
+    judged_at. ``current``: sample, key. A reviewer's latest verdict on an item counts; of
+    several at one time, 'wrong' comes before 'correct' and that before anything else. An
+    item is correct when more reviewers call it correct than wrong. Items no longer current
+    are counted as stale. Every sample gets a row.
+    """
+    said = F.lower(trim_ws(F.col("verdict")))
+    rank = F.when(said == "wrong", 2).when(said == "correct", 1).otherwise(0)
+    latest = verdicts.groupBy("sample", "item_key", "key", "reviewer").agg(F.max(F.struct("judged_at", rank.alias("rank"))).alias("last"))
+    items = latest.groupBy("sample", "item_key", "key").agg(
+        F.count_if(F.col("last.rank") == 1).alias("correct"), F.count_if(F.col("last.rank") == 2).alias("wrong")
+    )
+    known = current.select("sample", "key").distinct().withColumn("current", F.lit(True))
+    marked = items.join(known, ["sample", "key"], "left")
+    judged = F.col("current") & (F.col("correct") + F.col("wrong") > 0)
+    counts = marked.groupBy("sample").agg(
+        F.count_if(judged).alias("n_judged"),
+        F.count_if(judged & (F.col("correct") > F.col("wrong"))).alias("n_correct"),
+        F.count_if(judged & (F.col("correct") == F.col("wrong"))).alias("n_disputed"),
+        F.count_if(F.col("current").isNull()).alias("n_stale"),
+    )
+    rows = verdicts.sparkSession.createDataFrame([(s,) for s in samples], "sample string").join(counts, "sample", "left").fillna(0)
+    precision = F.try_divide(F.col("n_correct").cast("double"), F.col("n_judged"))
+    return rows.select("sample", "n_judged", "n_correct", "n_disputed", precision.alias("precision"), "n_stale")

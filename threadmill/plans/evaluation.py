@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.functions.text import trim_ws
+from threadmill.functions.text import sha256_hex, trim_ws
 from threadmill.operators import clean, evaluate as ev
 from threadmill.operators.extract import filter_by_domain
 from threadmill.operators.images import successful_fetches
@@ -15,6 +15,7 @@ from threadmill.operators import entities as ent
 from threadmill.plans.entities import EntityRun
 from threadmill.plans.images import entity_image_links
 from threadmill.plans.ingestion import bronze_from_tables
+from threadmill.session import read_table
 
 
 def match_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,15 +62,35 @@ def graph_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return adherence.unionByName(coverage).unionByName(mix)
 
 
-def review_sample(spark: SparkSession, tables_dir: str, seed: str = "0") -> DataFrame:
-    """Repeatable review samples: 200 claims, 100 entity-image links, 100 clusters."""
+def review_populations(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The keys of all items open to review: claims, entity-image links and alias clusters."""
     run = EntityRun(spark, tables_dir)
-    claims = ev.hash_sample(run.claim_rows, F.col("claim_id"), 200, seed, "triples")
     links = entity_image_links(spark, tables_dir)
-    link_keys = ev.hash_sample(links, F.concat(F.col("entity_id"), F.lit("|"), F.col("phash").cast("string")), 100, seed, "links")
     built = ent.build_entities(run.clusters(), run.mentions())
-    clusters = ev.hash_sample(built.filter(F.size("members") >= 2), F.col("canonical_id"), 100, seed, "clusters")
-    return claims.unionByName(link_keys).unionByName(clusters)
+    return {
+        "triples": run.claim_rows.select(F.col("claim_id").alias("key")),
+        "links": links.select(F.concat(F.col("entity_id"), F.lit("|"), F.col("phash").cast("string")).alias("key")),
+        "clusters": built.filter(F.size("members") >= 2).select(F.col("canonical_id").alias("key")),
+    }
+
+
+def review_sample(spark: SparkSession, tables_dir: str, seed: str = "0") -> DataFrame:
+    """Repeatable review samples: 200 claims, 100 entity-image links, 100 clusters."""
+    items = review_populations(spark, tables_dir)
+    claims, links, clusters = (
+        ev.hash_sample(items[name], F.col("key"), n, seed, name) for name, n in (("triples", 200), ("links", 100), ("clusters", 100))
+    )
+    return claims.unionByName(links).unionByName(clusters)
+
+
+def review_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision of today's claims, image links and clusters by the reviewers' verdicts."""
+    items = review_populations(spark, tables_dir)
+    triples, links, clusters = (rows.select(F.lit(name).alias("sample"), "key") for name, rows in items.items())
+    # Reviewers judge a claim by its parts, whose digest is the claim id.
+    key = F.when(F.col("sample") == "triples", sha256_hex(F.col("item_key"))).otherwise(F.col("item_key"))
+    verdicts = read_table(spark, tables_dir, "review_verdicts").withColumn("key", key)
+    return ev.review_precision(verdicts, triples.unionByName(links).unionByName(clusters), list(items))
 
 
 @dataclass(frozen=True)
