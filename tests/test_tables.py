@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from threadmill.operators import silver
 from threadmill.plans import cleaning, extraction
+from threadmill.plans.ingestion import dump_lines_to_bronze, publish_polls
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -19,19 +21,19 @@ def any_tables(request):
 def test_silver_laws(spark, any_tables):
     tables_dir = any_tables
     # Made-up salt for the test.
-    silver, rejected = cleaning.silver_from_tables(spark, tables_dir, salt="test-salt")
-    silver = silver.cache()
-    assert silver.count() == silver.select("id", "subreddit").distinct().count()
-    assert silver.filter(~F.col("lang").isin("en", "it")).count() == 0
+    rows, rejected = cleaning.silver_from_tables(spark, tables_dir, salt="test-salt")
+    rows = rows.cache()
+    assert rows.count() == rows.select("id", "subreddit").distinct().count()
+    assert rows.filter(~F.col("lang").isin("en", "it")).count() == 0
     authors = [r[0].lower() for r in cleaning.deduplicated_items(spark, tables_dir).select("author").distinct().collect() if r[0] and len(r[0]) >= 3]
-    texts = [r.body_raw.lower() for r in silver.select("body_raw").collect() if r.body_raw]
+    texts = [r.body_raw.lower() for r in rows.select("body_raw").collect() if r.body_raw]
     import re
 
     leaks = [a for a in authors if any(re.search("u/" + re.escape(a) + r"(?![a-z0-9_-])", t) for t in texts)]
     assert leaks == []
     assert rejected.filter(F.size("reasons") == 0).count() == 0
     again, _ = cleaning.silver_from_tables(spark, tables_dir, salt="test-salt")
-    assert sorted(again.drop("ingest_ts").collect()) == sorted(silver.drop("ingest_ts").collect())
+    assert sorted(again.drop("ingest_ts").collect()) == sorted(rows.drop("ingest_ts").collect())
 
 
 def test_claim_laws(spark, tables_dir):
@@ -55,3 +57,23 @@ def test_upsert_equals_rebuild(spark, tables_dir):
     rebuilt, _ = cleaning.silver_from_tables(spark, tables_dir, salt=salt)
     rebuilt = rebuilt.drop("ingest_ts")
     assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0
+
+
+def test_upsert_leaves_the_files_of_silver_alone(spark, tables_dir, scratch_dir):
+    # Made-up salt for the test.
+    salt = "test-salt"
+    silver_path, changes_path = os.path.join(scratch_dir, "silver"), os.path.join(scratch_dir, "changes")
+    base, _ = silver.build_silver(dump_lines_to_bronze(spark, tables_dir), spark.read.parquet(f"{tables_dir}/lang_profiles.parquet"), salt)
+    cleaning.write_silver(base, silver_path)
+    files = lambda: {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(silver_path) for f in names}
+    before = files()
+    merged = cleaning.silver_upsert(spark, tables_dir, salt, silver_path, changes_path)
+    assert files() == before
+    twice = cleaning.read_changed_silver(spark, silver_path, [changes_path, changes_path])
+    assert twice.exceptAll(merged).count() == 0 and twice.count() == merged.count()
+
+
+def test_published_counts_match_the_polls(spark, tables_dir):
+    _, counts = publish_polls(spark, tables_dir)
+    polled = spark.read.parquet(f"{tables_dir}/api_items.parquet").groupBy("subreddit").count()
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, polled.collect()))
