@@ -4,7 +4,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from threadmill.operators import evaluate
-from threadmill.plans.evaluation import layer_audit
+from threadmill.plans.evaluation import clear_name_rows, layer_audit
 
 
 def test_set_metrics(spark):
@@ -50,6 +50,14 @@ def test_precision_from_the_latest_verdicts(spark):
     assert got == {"triples": (0, 0, 0, None, 0), "links": (2, 1, 1, 0.5, 1), "clusters": (0, 0, 0, None, 1)}
 
 
+def test_clear_names_of_any_characters_are_found(spark):
+    # Made-up names for the test.
+    bronze = spark.createDataFrame([("Bob-x",), ("J. Doe",), ("\u00e9mile",), ("al",), ("[deleted]",), (None,)], "author string")
+    texts = ["hi U/BOB-X!", "u/bob-xy", "see u/j. doe", "u/j. doer", "xu/\u00c9mile", "u/al", "u/[deleted]", None, "u/u/bob-x"]
+    silver = spark.createDataFrame([(str(i), "s", t) for i, t in enumerate(texts)], "id string, subreddit string, body_raw string")
+    assert {r.id for r in clear_name_rows(silver, bronze).collect()} == {"0", "2", "4", "8"}
+
+
 def test_layer_audit_reports_every_check(spark, tables_dir):
     checks = {r.check: r for r in layer_audit(spark, tables_dir).collect()}
     assert len(checks) == 7 and checks["clear_names"].value == 0 and checks["clear_names"].passed

@@ -106,22 +106,21 @@ class AuditTargets:
     image_dedup_reduction: float = 0.30
 
 
-def _clear_name_rows(silver: DataFrame, bronze: DataFrame) -> DataFrame:
+def clear_name_rows(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     """Silver rows whose body_raw holds, ignoring case, 'u/' + a bronze author of 3+
     characters not followed by a name character.
 
-    Every 'u/' position (overlapping ones included, via a zero-width lookahead)
-    yields the full run of name characters after it; the name is in clear exactly
-    when that run equals an author, which is an equi-join with the author set
-    instead of a comparison of every text with every name.
+    Names are met by an equi-join on the name characters they begin with, then compared
+    whole, since a name may hold other characters too.
     """
-    authors = bronze.select(F.lower("author").alias("run")).filter(F.char_length("run") >= 3).distinct()
-    runs = silver.select(
-        "id",
-        "subreddit",
-        F.explode(F.regexp_extract_all(F.lower("body_raw"), F.lit(r"(?=u/([a-z0-9_-]+))"), 1)).alias("run"),
-    )
-    return runs.join(authors, "run", "left_semi").select("id", "subreddit").distinct()
+    head = r"^[a-z0-9_-]*"
+    names = bronze.select(F.lower("author").alias("author")).filter("char_length(author) >= 3 AND author != '[deleted]'").distinct()
+    longest = names.agg(F.coalesce(F.max(F.char_length("author")), F.lit(0))).first()[0]
+    after = F.regexp_extract_all(F.lower("body_raw"), F.lit(rf"(?s)(?=u/(.{{0,{longest + 1}}}))"), 1)
+    tails = silver.select("id", "subreddit", F.explode(after).alias("tail")).withColumn("head", F.regexp_extract("tail", head, 0))
+    met = tails.join(names.withColumn("head", F.regexp_extract("author", head, 0)), "head")
+    rest = F.substring(F.col("tail"), F.char_length("author") + 1, F.lit(1))
+    return met.filter(F.startswith("tail", "author") & ~rest.rlike("[a-z0-9_-]")).select("id", "subreddit").distinct()
 
 
 def layer_audit(spark: SparkSession, tables_dir: str, targets: AuditTargets = AuditTargets(), fail: bool = False) -> DataFrame:
@@ -131,20 +130,18 @@ def layer_audit(spark: SparkSession, tables_dir: str, targets: AuditTargets = Au
     valid, _ = clean.enforce_schema(bronze)
     bronze_stats = bronze.agg(
         F.count_distinct(F.when(F.col("kind") == "post", F.col("id"))).alias("posts"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("id", "subreddit").alias("keys"),
     ).collect()[0]
-    deduped = clean.dedup_items(valid).count()
+    ids, deduped = clean.dedup_items(valid).agg(F.count_distinct("id"), F.count(F.lit(1))).first()
     silver_rows = run.silver.count()
     gold_entities = run.entities_extracted().count()
     gold_claims = run.claim_rows.count()
-    clear = _clear_name_rows(run.silver, bronze).count()
+    clear = clear_name_rows(run.silver, bronze).count()
     ok = successful_fetches(run.table("image_assets")).agg(
         F.count_distinct("phash").alias("h"), F.count_distinct("image_url").alias("u")
     ).collect()[0]
     values = {
         "bronze_posts": float(bronze_stats["posts"]),
-        "unique_id_share": bronze_stats["keys"] / bronze_stats["rows"] if bronze_stats["rows"] else None,
+        "unique_id_share": ids / deduped if deduped else None,
         "silver_drop_rate": 1 - silver_rows / deduped if deduped else None,
         "gold_entities": float(gold_entities),
         "gold_claims": float(gold_claims),
@@ -154,7 +151,7 @@ def layer_audit(spark: SparkSession, tables_dir: str, targets: AuditTargets = Au
     rows = []
     for check, value in values.items():
         threshold = float(getattr(targets, check))
-        passed = None if value is None else (value <= threshold if check == "clear_names" else value >= threshold)
+        passed = value is not None and (value <= threshold if check == "clear_names" else value >= threshold)
         rows.append((check, None if value is None else float(value), threshold, passed))
     result = spark.createDataFrame(rows, "check string, value double, threshold double, passed boolean")
     if fail and not all(r[3] for r in rows):
