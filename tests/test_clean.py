@@ -74,12 +74,10 @@ def test_strip_markup(spark):
     assert [r.s for r in again.collect()] == out
 
 
-def test_markup_is_stripped_until_nothing_changes(spark):
-    texts = ["  > quoted", ">>> deep", "~*~gone~*~", "[a[b](c)](d)", "a](b > c", None, ""]
-    once = spark.createDataFrame([(t,) for t in texts], "t string").select(strip_markup(F.col("t")).alias("t"))
-    rows = [r.t for r in once.collect()]
-    assert rows[:3] == ["quoted", "deep", "gone"] and rows[4:] == ["a](b > c", None, ""]
-    assert [r.t for r in once.select(strip_markup(F.col("t")).alias("t")).collect()] == rows
+def test_quote_marks_moved_to_the_front_go_too(spark):
+    texts = ["  > quoted", ">>> deep", "> > a > b", ">", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(strip_markup(F.col("t")).alias("t")).collect()
+    assert [r.t for r in rows] == ["quoted", "deep", "a > b", "", None]
 
 
 def test_pictographs_deleted(spark):

@@ -8,8 +8,6 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadmill.functions import let
-
 # White space as Unicode defines it: ASCII controls, separators, NEL and no-break spaces.
 WS_CLASS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 LETTER_RUN = r"\p{L}+"
@@ -93,28 +91,8 @@ def pictographic_chars() -> str:
     return "".join(chr(c) for c in found + selectors)
 
 
-# What a cleaned text may hold that a further cleaning would remove.
-MARKUP_LEFT = r"^>|\]\(|https?://|~~"
-
-
 def strip_markup(col: Column) -> Column:
-    """Clean text: :func:`strip_markup_once`, repeated until the text no longer changes.
-
-    Few texts need a second pass, such as one whose '>' comes to the front by trimming.
-    Every pass shortens the text, so there are at most as many as it has characters.
-    """
-
-    def settle(text: Column) -> Column:
-        start = F.struct(text.alias("text"), F.lit(False).alias("settled"))
-        again = lambda old: let(strip_markup_once(old["text"]), lambda new: F.struct(new.alias("text"), (new == old["text"]).alias("settled")))
-        step = lambda state, _: F.when(state["settled"], state).otherwise(again(state))
-        return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, step)["text"]
-
-    return let(strip_markup_once(col), lambda text: F.when(text.rlike(MARKUP_LEFT), settle(text)).otherwise(text))
-
-
-def strip_markup_once(col: Column) -> Column:
-    """One pass over markdown images and links, URLs, emphasis and emoji.
+    """Clean text: markdown images and links, URLs, emphasis and emoji removed.
 
     Steps, in order: delete ``![..](..)`` images; replace ``[text](url)`` by its
     text; delete http(s) URLs up to white space or ')'; delete ``**``, ``*``, ``~~``,
@@ -128,7 +106,9 @@ def strip_markup_once(col: Column) -> Column:
     out = F.regexp_replace(out, r"\*\*|\*|~~|`", "")
     out = F.regexp_replace(out, r"(?m)^>", "")
     out = F.translate(out, pictographic_chars(), "")
-    return F.trim(F.regexp_replace(out, f"{WS_CLASS}+", " "))
+    out = F.trim(F.regexp_replace(out, f"{WS_CLASS}+", " "))
+    # Trimming can move further quote marks to the front.
+    return F.regexp_replace(out, "^(?:> ?)+", "")
 
 
 def letter_tokens(col: Column) -> Column:
