@@ -1,21 +1,18 @@
 """Language-model scores from a weighted backoff automaton.
 
-Every token of the training texts is counted. Frequent words form the states and arcs of
-an automaton: a state stands for the last one or two words, an arc for a word that often
-follows them, and where a word has no arc a failure arc leads, at a price, to the state of
-a shorter history. A text is scored in one pass from left to right. At the root a word has
-its smoothed share of all tokens; for rare words, which no task could hold, that share is
-joined from the table of counts.
-
-Which words and sequences are frequent is decided by their share of all tokens, so their
-number is bounded at any corpus size: at most ``1 / share`` can have that share.
+A state stands for the last one or two words, an arc for a word that followed them in the
+training texts, and a failure arc leads to the state of a shorter history. Every sequence
+of up to three words is counted, however rare, so the automaton grows with the texts and no
+machine holds it. Instead the texts are read in blocks, and each block is sent the counts of
+its own sequences, which are all the arcs that its texts can take from left to right.
+
+The counts travel as packed arrays. A block asks for a sequence once, however often it has
+it, and sequences are dealt by their hash, so common ones are no more work than rare ones.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -23,15 +20,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.learning import KeyIndex, by_size
+from threadmill.llm.learning import by_size
 from threadmill.session import cut_lineage
 
-WORDS_AT_MOST = 1_000_000  # words with a number of their own
-STATES_AT_MOST = 10_000  # words that histories consist of
-ARCS_AT_MOST = 100_000  # sequences of two words, and of three
 DISCOUNT = 0.5
-BLOCK_CHARS = 4_000_000  # characters of text counted at once
+BLOCK_CHARS = 4_000_000  # characters of text in a block
+PARTS_AT_LEAST = 128  # in which sequences are counted
 END = b""  # no word is empty
+STEP = np.uint64(0x9E3779B97F4A7C15)
+
+BLOCK = "words binary, row binary, sizes binary, learn binary"
+COUNTS = "block long, part int, keys binary, n binary"
+ANSWERS = "block long, part int, found binary"
+SCORES = "place long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def tokens(text: str) -> list[bytes]:
@@ -43,157 +44,119 @@ def token_keys(words: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64)
 
 
-def count_tokens(texts: DataFrame) -> DataFrame:
-    """How often each token occurs in ``text``, as a stored table (token, n) of its hashes."""
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block in by_size(batch.text.fillna(""), BLOCK_CHARS):
-                counts = Counter()
-                for text in block:
-                    counts.update(tokens(text))
-                yield pd.DataFrame({"token": token_keys(counts).view(np.int64), "n": np.fromiter(counts.values(), np.int64)})
-
-    return cut_lineage(texts.select("text").mapInPandas(counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
-
-
-@dataclass
-class Vocabulary:
-    """Frequent words by falling count. ``states`` of them make up histories."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    total: int  # tokens
-    distinct: int
-    states: int
-    known: dict[bytes, int] = field(default_factory=dict)
-
-    def __getstate__(self):
-        return self.__dict__ | {"known": {}, "index": None}
-
-    def numbers(self, words: list[bytes]) -> list[int]:
-        """The number of each word, -1 for rare ones."""
-        if self.__dict__.get("index") is None:
-            self.index = KeyIndex(self.keys)
-        if len(self.known) > WORDS_AT_MOST:
-            self.known.clear()
-        new = list(set(words).difference(self.known))
-        self.known.update(zip(new, self.index.find(token_keys(new)).tolist(), strict=True))
-        return list(map(self.known.__getitem__, words))
-
-    def root(self) -> np.ndarray:
-        """log10 of each word's smoothed share of all tokens."""
-        return np.log10((self.counts + 0.5) / self.space)
-
-    @property
-    def space(self) -> float:
-        return self.total + 0.5 * (self.distinct + 1)
-
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as all their first bytes, all their second bytes and so on.
 
-def frequent_words(counts: DataFrame) -> Vocabulary:
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words = counts.filter(F.col("n") * WORDS_AT_MOST >= total).toPandas().sort_values(["n", "token"], ascending=[False, True])
-    n = words.n.to_numpy(np.int64)
-    return Vocabulary(words.token.to_numpy(np.int64).view(np.uint64), n, total, distinct, int(np.count_nonzero(n * STATES_AT_MOST >= total)))
-
-
-def count_sequences(texts: DataFrame, words: Vocabulary) -> pd.DataFrame:
-    """Frequent sequences of two and three words that can make up histories.
-
-    Returns size, key and n. A text is preceded by an end token. The number of rows is at
-    most 2 x ``ARCS_AT_MOST``.
+    The high bytes of small or sorted numbers then form runs, which Spark compresses.
+    """
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def number_words(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    """Blocks of texts as numbered words. The first row of each block holds it, others nothing."""
+    for texts, learn in batches:
+        rows, at = [], 0
+        for block in by_size(texts.fillna(""), BLOCK_CHARS):
+            row, sizes = [END], []
+            for text in block:
+                own = tokens(text)
+                row += own
+                sizes.append(len(own))
+            number = {word: i for i, word in enumerate(dict.fromkeys(row))}
+            numbers = np.fromiter(map(number.__getitem__, row), np.int64, len(row))
+            learned = learn.iloc[at : at + len(block)].fillna(False).to_numpy(np.int64)
+            rows.append((pack(token_keys(number)), pack(numbers), pack(np.array(sizes)), pack(learned)))
+            rows += [(None,) * 4] * (len(block) - 1)
+            at += len(block)
+        yield pd.DataFrame(rows, columns=["words", "row", "sizes", "learn"])
+
+
+class Sequences:
+    """The distinct sequences of a block: of no word, one, two and three words.
+
+    ``keys`` are their sorted hashes and ``n`` how often the block's training texts have them.
+    ``grams[size - 1]`` has the number of the sequence that ends at each token, ``before`` that of
+    the same sequence without its last word. A text is preceded by an end token, and no
+    sequence of three reaches back beyond it.
     """
-    shared, base = texts.sparkSession.sparkContext.broadcast(words), words.states
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        end = shared.value.numbers([END])[0]
-        for batch in batches:
-            for block in by_size(batch.text.fillna(""), BLOCK_CHARS):
-                row = [END]
-                for text in block:
-                    row += tokens(text)
-                a = np.array(shared.value.numbers(row), dtype=np.int64)
-                state = (a >= 0) & (a < base)
-                two = state[:-1] & state[1:]
-                three = two[:-1] & two[1:] & (a[1:-1] != end)
-                pairs = a[:-1] * base + a[1:]
-                for size, keys in ((2, pairs[two]), (3, (pairs[:-1] * base + a[2:])[three])):
-                    keys, n = np.unique(keys, return_counts=True)
-                    yield pd.DataFrame({"size": np.full(len(keys), size, np.int32), "key": keys, "n": n})
-
-    found = texts.select("text").mapInPandas(counted, "size int, key long, n long").groupBy("size", "key").agg(F.sum("n").alias("n"))
-    return found.filter(F.col("n") * ARCS_AT_MOST >= words.total).toPandas()
-
-
-@dataclass
-class Automaton:
-    """State 0 is the root. All weights are log10 probabilities."""
-
-    arcs: list[dict[int, tuple[float, int]]]  # by state: word to weight and next state
-    failure: list[int]
-    price: list[float]  # of the failure arc
-    after: dict[int, int]  # the state after a single word
-    start: int
-
-    def score(self, words: list[int], root: list[float]) -> float:
-        """The weight of the path that the words take; rare words (-1) weigh nothing at the root."""
-        total, state = 0.0, self.start
-        arcs, failure, price, after = self.arcs, self.failure, self.price, self.after
-        for word in words:
-            while state:
-                arc = arcs[state].get(word)
-                if arc is not None:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += price[state]
-                state = failure[state]
-            else:
-                if word >= 0:
-                    total += root[word]
-                    state = after.get(word, 0)
-        return total
-
-
-def build_automaton(words: Vocabulary, sequences: pd.DataFrame) -> Automaton:
-    """Absolute discounting: what an arc gives up, and what rare sequences had, goes to the
-    failure arc, so the probabilities after every history add up to one."""
-    base = max(1, words.states)
-    counts = {size: dict(zip(rows.key, rows.n, strict=True)) for size, rows in sequences.groupby("size")}
-    pairs, triples = counts.get(2, {}), counts.get(3, {})
-    histories = sorted({(key // base,) for key in pairs} | {divmod(key // base, base) for key in triples}, key=lambda h: (len(h), h))
-    number = {(): 0} | {history: i + 1 for i, history in enumerate(histories)}
-    follow: list[list[tuple[int, int]]] = [[] for _ in number]
-    for key, n in pairs.items():
-        follow[number[(key // base,)]].append((key % base, n))
-    for key, n in triples.items():
-        follow[number[divmod(key // base, base)]].append((key % base, n))
-    share = 10.0 ** words.root()
-    model = Automaton([{} for _ in number], [0] * len(number), [0.0] * len(number), {h[0]: i for h, i in number.items() if len(h) == 1}, 0)
-
-    def chance(state: int, word: int) -> float:
-        weight = 0.0
-        while state:
-            if word in model.arcs[state]:
-                return 10.0 ** (weight + model.arcs[state][word][0])
-            weight += model.price[state]
-            state = model.failure[state]
-        return 10.0**weight * share[word]
-
-    for history, state in number.items():
-        if not history:
-            continue
-        seen = words.counts[history[0]] if len(history) == 1 else pairs[history[0] * base + history[1]]
-        model.failure[state] = number.get(history[1:], 0)
-        given = shorter = 0.0
-        for word, n in follow[state]:
-            given += (n - DISCOUNT) / seen
-            shorter += chance(model.failure[state], word)
-        for word, n in follow[state]:
-            longest = next((number[h] for h in ((history[-1], word), (word,)) if h in number), 0)
-            model.arcs[state][word] = float(np.log10((n - DISCOUNT) / seen)), longest
-        model.price[state] = float(np.log10(max(1e-12, 1 - given) / max(1e-12, 1 - shorter)))
-    return model
+    def __init__(self, block: pd.Series):
+        row, self.sizes = unpack(block["words"], np.uint64)[unpack(block["row"])], unpack(block["sizes"])
+        learn = np.repeat(unpack(block["learn"]), self.sizes)
+        one, last = row[1:], row[:-1]
+        two = last * STEP + one
+        self.inner = np.flatnonzero(last != row[0])  # tokens but for the first of each text
+        three = two[self.inner - 1] * STEP + one[self.inner]
+        self.keys, self.first, number = np.unique(np.concatenate([np.zeros(1, np.uint64), one, two, three]), return_index=True, return_inverse=True)
+        self.n = np.bincount(number, np.concatenate([[learn.sum()], learn, learn, learn[self.inner]]), len(self.keys)).astype(np.int64)
+        self.grams = np.split(number[1:], [len(one), 2 * len(one)])
+        end = self.grams[0][-1:]  # a block ends with an end token
+        self.before = [np.broadcast_to(number[:1], len(one)), np.concatenate([end, self.grams[0][:-1]]), self.grams[1][self.inner - 1]]
+
+    def ask(self, block: int, parts: int, chosen: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+        """Rows that add ``n`` to the counts of the chosen sequences and ask for the sums."""
+        keys, n = self.keys[chosen], n[chosen]
+        bounds = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
+        cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+        rows = [(block, i, pack(keys[a:b]), pack(n[a:b])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+        return pd.DataFrame(rows, columns=["block", "part", "keys", "n"])
+
+
+def add_up(asked: pd.DataFrame) -> pd.DataFrame:
+    """Answer each block of a part with twice the sum for each key, plus one in a single
+    block of those that added to it."""
+    keys = np.concatenate([unpack(k, np.uint64) for k in asked["keys"]])
+    n = np.concatenate([unpack(k) for k in asked.n])
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))
+    found = np.empty_like(n)
+    found[order] = 2 * np.add.reduceat(n, starts)[group]
+    added = np.flatnonzero(n)
+    found[order[added[np.unique(group[added], return_index=True)[1]]]] += 1
+    ends = np.cumsum([len(k) // 8 for k in asked["keys"]])
+    return pd.DataFrame({"block": asked.block, "part": asked.part, "found": [pack(f) for f in np.split(found, ends[:-1])]})
+
+
+def answer(answers: pd.DataFrame) -> np.ndarray:
+    parts = answers.sort_values("part").found
+    return np.concatenate([np.zeros(0, np.int64), *map(unpack, parts)])
+
+
+def score_block(block: pd.Series, counts: np.ndarray, followers: np.ndarray) -> pd.DataFrame:
+    """Follow each text from state to state.
+
+    Absolute discounting: every arc gives up ``DISCOUNT`` of its count, and the failure arc
+    hands what a state's arcs gave up to the shorter history, so the chances after every
+    history add up to one.
+    """
+    own = Sequences(block)
+    n, kinds = counts >> 1, np.minimum(counts >> 1, 1)  # a sequence met once has one follower
+    kinds[n > 1] = followers >> 1
+    total, distinct = n[own.before[0][0]], kinds[own.before[0][0]]
+    met = n[own.grams[0]]
+    chance = (met + 0.5) / (total + 0.5 * (distinct + 1))
+    base = np.log10(chance)
+    for at, gram, before in zip((slice(None), own.inner), own.grams[1:], own.before[1:], strict=True):
+        seen = n[before]
+        longer = (np.maximum(n[gram] - DISCOUNT, 0) + DISCOUNT * kinds[before] * chance[at]) / np.maximum(seen, 1)
+        chance[at] = np.where(seen > 0, longer, chance[at])
+    starts = np.cumsum(own.sizes) - own.sizes
+    return pd.DataFrame(
+        {
+            "place": block["block"] + np.arange(len(starts)),
+            "n_tokens": own.sizes,
+            "n_known": np.add.reduceat((met > 0).astype(np.int64), starts),
+            "train_tokens": total,
+            "base_score": np.add.reduceat(base, starts),
+            "score": np.add.reduceat(np.log10(chance), starts),
+        }
+    )
 
 
 def score_texts(docs: DataFrame, training: Column | str) -> DataFrame:
@@ -204,42 +167,35 @@ def score_texts(docs: DataFrame, training: Column | str) -> DataFrame:
     replacing such columns and dropping the text. A null text is an empty one, which has the end token alone.
     Equal rows are scored one by one. With nothing to learn from, each token has chance 1.
     """
-    texts = docs.filter(training).select("text")
-    counts = count_tokens(texts)
-    words = frequent_words(counts)
-    spark = docs.sparkSession.sparkContext
-    shared = spark.broadcast((words, build_automaton(words, count_sequences(texts, words)), words.root()))
-
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        words, model, root = shared.value
-        model.start, weights = model.after.get(words.numbers([END])[0], 0), root.tolist()
-        for batch in batches:
-            rows = []
-            for text in batch.fillna(""):
-                row = tokens(text)
-                numbers = words.numbers(row)
-                array = np.array(numbers)
-                rare, n = np.unique(token_keys([w for w, i in zip(row, numbers, strict=True) if i < 0]).view(np.int64), return_counts=True)
-                rows.append((len(row), float(root[array[array >= 0]].sum()), model.score(numbers, weights), rare, n))
-            yield pd.DataFrame(rows, columns=["n", "base", "path", "rare", "met"])
-
-    kind = "n long, base double, path double, rare array<long>, met array<long>"
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kept = [c for c in docs.columns if c not in added and c != "text"]
-    part = F.pandas_udf(scored, kind)("text")
-    placed = docs.select(F.struct(*kept).alias("doc"), F.monotonically_increasing_id().alias("place"), part.alias("part"))
-    placed = cut_lineage(placed, "scored-paths")
-
-    rare = placed.select("place", F.explode(F.arrays_zip("part.rare", "part.met")).alias("r")).select("place", F.col("r.rare").alias("token"), F.col("r.met").alias("met"))
-    share = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(words.space)))
-    joined = rare.join(counts, "token", "left").groupBy("place")
-    rest = joined.agg(F.sum(F.col("met") * share).alias("rest"), F.sum(F.when(F.col("n").isNull(), F.col("met")).otherwise(0)).alias("new"))
-    rest_score = F.coalesce("rest", F.lit(0.0))
-    return placed.join(rest, "place", "left").select(
-        "doc.*",
-        F.col("part.n").alias("n_tokens"),
-        (F.col("part.n") - F.coalesce("new", F.lit(0))).alias("n_known"),
-        F.lit(int(words.total)).cast("long").alias("train_tokens"),
-        (F.col("part.base") + rest_score).alias("base_score"),
-        (F.col("part.path") + rest_score).alias("score"),
-    )
+    learn = F.expr(training) if isinstance(training, str) else training
+    placed = docs.select(F.struct(*kept).alias("doc"), F.monotonically_increasing_id().alias("place"), "text", learn.alias("learn"))
+    placed = cut_lineage(placed.select("doc", "place", F.pandas_udf(number_words, BLOCK)("text", "learn").alias("part")), "numbered-words")
+    blocks = placed.filter("part.words IS NOT NULL").select(F.col("place").alias("block"), "part.*")
+    parts = max(PARTS_AT_LEAST, blocks.count() // 2)
+
+    def ask_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, block in batch.iterrows():
+                own = Sequences(block)
+                yield own.ask(block["block"], parts, np.arange(len(own.keys)), own.n)
+
+    def ask_followers(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        own, found = Sequences(block.iloc[0]), answer(answers)
+        before = np.concatenate([[0], *own.before])[own.first]
+        new = (found & 1 > 0) & (own.first > 0)  # each sequence is new in one block
+        return own.ask(block.block[0], parts, np.flatnonzero(found > 3), np.bincount(before[new], minlength=len(own.keys)))
+
+    def scored(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        return score_block(block.iloc[0], answer(answers[~answers.follow]), answer(answers[answers.follow]))
+
+    def summed(asked: DataFrame, name: str) -> DataFrame:
+        return cut_lineage(asked.groupBy("part").applyInPandas(add_up, ANSWERS), name)
+
+    by_block = blocks.groupBy("block")
+    counts = summed(blocks.mapInPandas(ask_counts, COUNTS), "sequence-counts")
+    followers = summed(by_block.cogroup(counts.groupBy("block")).applyInPandas(ask_followers, COUNTS), "follower-counts")
+    answers = counts.withColumn("follow", F.lit(False)).union(followers.withColumn("follow", F.lit(True)))
+    scores = by_block.cogroup(answers.groupBy("block")).applyInPandas(scored, SCORES)
+    return placed.select("doc", "place").join(scores, "place").select("doc.*", *added)
