@@ -81,11 +81,14 @@ def conversation_texts(conversations: DataFrame) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """All documents, shuffled into 40 shards whose row counts differ by one at most."""
+    """All documents, shuffled into 40 shards whose row counts differ by one at most.
+
+    The shards are stored with whole documents; sizes and digests are those of the stored texts.
+    """
+    stored = cut_lineage(shards.shuffle_into_shards(read_table(spark, root, "documents"), 40), "shards", "zstd")
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    docs = read_table(spark, root, "documents")
-    sized = docs.select("doc_id", (F.octet_length(data) + 16).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.lit("rows").alias("law"))
-    return shards.shuffle_into_shards(sized, 40).withColumn("grown_shard", F.lit(None).cast("int"))
+    size = (F.octet_length(data) + 16).cast("long").alias("size")
+    return stored.select("doc_id", size, F.crc32(data).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -4,12 +4,15 @@ A communication matrix says how many rows each input block sends to each shard.
 are drawn one after another from the multivariate hypergeometric distribution of the places
 still free, so the counts are those of a uniform shuffle and every shard gets its exact
 size. Each block deals its rows out in a random order, and each shard puts what it gets in
-another random order.
+another random order. Whole rows move once, from their block to their shard.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,21 +59,32 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 7) -> DataFram
     are stored with the rows before they are used, so a task that runs again deals alike.
     """
     kept = rows.drop("shard", "slot")
-    placed = kept.select(F.struct("*").alias("row"), F.spark_partition_id().alias("block"), F.rand(seed).alias("first"), F.rand(seed + 1).alias("second"))
-    placed = cut_lineage(placed, "shard-input")
+    at = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # the place in the partition
+    placed = kept.select(F.struct("*").alias("row"), F.spark_partition_id().alias("block"), at.alias("at"), F.rand(seed).alias("order"))
+    placed = cut_lineage(placed, "shard-input", "zstd")
     counts = sorted((r["block"], r["count"]) for r in placed.groupBy("block").count().collect())
     total = sum(n for _, n in counts)
     sizes = np.full(shards, total // shards) + (np.arange(shards) < total % shards)
-    matrix = communication_matrix(np.array([n for _, n in counts], dtype=np.int64), sizes, seed).cumsum(axis=1)
-    ends = rows.sparkSession.createDataFrame([(block, ends.tolist()) for (block, _), ends in zip(counts, matrix, strict=True)], "block int, ends array<bigint>")
+    matrix = communication_matrix(np.array([n for _, n in counts], dtype=np.int64), sizes, seed)
+    shared = rows.sparkSession.sparkContext.broadcast({block: sent for (block, _), sent in zip(counts, matrix, strict=True)})
+
+    def deal(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        held, dealt = None, np.zeros(0, dtype=np.int32)
+        for blocks, places in batches:
+            shard = np.empty(len(blocks), dtype=np.int32)
+            for block in blocks.unique():
+                if block != held:
+                    held, dealt = block, np.repeat(np.arange(shards, dtype=np.int32), shared.value[block])
+                    np.random.default_rng((seed, int(block))).shuffle(dealt)
+                own = (blocks == block).to_numpy()
+                shard[own] = dealt[places.to_numpy()[own]]
+            yield pd.Series(shard)
 
-    dealt = placed.withColumn("place", F.row_number().over(Window.partitionBy("block").orderBy("first", "second")))
-    dealt = dealt.join(ends, "block").withColumn("shard", F.size(F.filter("ends", lambda end: end < F.col("place"))))
     slices = int(sizes.max(initial=0)) // SLICE_ROWS + 1
-    dealt = cut_lineage(dealt.select("row", "shard", "first", "second", F.floor(F.col("second") * slices).alias("slice")), "dealt")
+    dealt = placed.withColumn("shard", F.pandas_udf(deal, "int")("block", "at")).withColumn("slice", F.floor(F.col("order") * slices))
 
     before = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = dealt.groupBy("shard", "slice").count().select("shard", "slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    place = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("second", "first"))
+    place = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("order", "block", "at"))
     ordered = dealt.withColumn("place", place).join(offsets, ["shard", "slice"])
     return ordered.select("row.*", "shard", (F.col("offset") + F.col("place") - 1).alias("slot"))

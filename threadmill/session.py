@@ -39,16 +39,17 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "stage", compression: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint root and read it back.
 
     The read-back plan starts at the written files, so later stages neither
     recompute nor hold the lineage, and a lost executor costs only a re-read. (An
-    RDD checkpoint of an unpersisted plan would compute the plan twice.)
+    RDD checkpoint of an unpersisted plan would compute the plan twice.) ``compression``
+    names a Parquet codec other than the session's.
     """
     spark = df.sparkSession
     path = workspace(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
