@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs have a proven bound on false rejections.
 
 Each rule rejects a text whose measure exceeds a cutoff. Cutoffs are chosen for every
-stratum of texts from labelled ones: going from the most lenient cutoff to the strictest, a
-cutoff is accepted while an exact binomial test rejects the claim that it turns away more
-than the allowed share of good texts. Testing in this fixed order needs no correction along
-the cutoffs; the error level and the allowed share are split over strata and rules.
+stratum of texts from labelled ones. All rules are tested together: from lenient to strict,
+one cutoff after another is added, and stays while an exact binomial test rejects the claim
+that the rules so far turn away more than the allowed share of good texts. Testing in this
+fixed order needs no correction along the cutoffs; the error level is split over strata.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ CUTOFFS = {
     "shortness": (0.6, 0.5, 0.4, 0.33),
 }
 
+# The order in which cutoffs are added: each rule has gone as far through its own as the others.
+ORDER = sorted(((rule, cutoff) for rule, own in CUTOFFS.items() for cutoff in own), key=lambda c: (CUTOFFS[c[0]].index(c[1]) + 1) / len(CUTOFFS[c[0]]))
+
 
 def measures() -> dict[str, Column]:
     """What each rule measures, from the counts of ``measure_texts``; 0 without words."""
@@ -107,22 +110,19 @@ def false_rejection_cutoffs(counted: DataFrame, good: DataFrame, stratum: str, a
     stratum loses more than the share ``allowed`` of its good texts to all rules together.
     Strata with too few good texts to prove any cutoff are absent: no rule applies there.
     """
-    rules = [F.struct(F.lit(rule).alias("rule"), m.cast("double").alias("measure"), F.array(*map(F.lit, CUTOFFS[rule])).alias("cutoffs")) for rule, m in measures().items()]
     labelled = counted.join(good.select("doc_id").dropna().distinct(), "doc_id", "left_semi")
     group = F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum")
-    tried = labelled.select(group, F.explode(F.array(*rules)).alias("r")).select("stratum", "r.*")
-    tried = tried.select("stratum", "rule", "measure", F.posexplode("cutoffs").alias("step", "cutoff"))
-    tested = tried.groupBy("stratum", "rule", "step", "cutoff").agg(F.count("*").alias("n"), F.count_if(F.col("measure") > F.col("cutoff")).alias("k"))
-    strata = F.size(F.collect_set("stratum").over(Window.partitionBy("rule", "step")))
-    tests = tested.withColumn("tests", strata * len(CUTOFFS))
-    passed = log_binomial_cdf(F.col("k"), F.col("n"), allowed / len(CUTOFFS)) <= F.log(F.lit(error) / F.col("tests"))
-    lenient_first = Window.partitionBy("stratum", "rule").orderBy("step")
-    return (
-        tests.withColumn("passed", F.min(passed).over(lenient_first))
-        .filter("passed")
-        .groupBy("stratum", "rule")
-        .agg(F.min("cutoff").alias("cutoff"))
-    )
+    measure = measures()
+    first = F.coalesce(*[F.when(measure[rule] > cutoff, step) for step, (rule, cutoff) in enumerate(ORDER)], F.lit(len(ORDER)))
+    lost = labelled.select(group, first.alias("first")).groupBy("stratum", "first").count()
+    steps = F.array(*[F.struct(F.lit(step).alias("step"), F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff")) for step, (rule, cutoff) in enumerate(ORDER)])
+    tried = lost.select("stratum", "first", "count", F.explode(steps).alias("s")).select("stratum", "first", "count", "s.*")
+    turned_away = F.when(F.col("first") <= F.col("step"), F.col("count")).otherwise(0)
+    tested = tried.groupBy("stratum", "step", "rule", "cutoff").agg(F.sum("count").alias("n"), F.sum(turned_away).alias("k"))
+    tests = tested.withColumn("strata", F.count("*").over(Window.partitionBy("step")))
+    # Later steps turn away no fewer texts, so those that pass come before those that fail.
+    passed = log_binomial_cdf(F.col("k"), F.col("n"), allowed) <= F.log(F.lit(error) / F.col("strata"))
+    return tests.filter(passed).groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
 
 
 def log_binomial_cdf(k: Column, n: Column, p: float) -> Column:
