@@ -6,10 +6,12 @@ labels (doc_id, quality, toxic) and benchmark (item_id, text).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.llm import automaton, chat, contamination, language, ngram_join, packing, quality, rules, shards, toxicity
+from threadmill.llm import alignment, automaton, chat, contamination, filter_audit, language, line_dedup, ngram_join, packing, quality, rules, shards, toxicity
 from threadmill.llm.learning import fold
 from threadmill.session import cut_lineage, read_table
 
@@ -114,3 +116,29 @@ def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
 def document_links(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate classes of all documents: 80 % of their five-word sequences in common."""
     return ngram_join.similar_documents(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the lines that ten documents or more have."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    left = line_dedup.drop_repeated_lines(docs, min_docs=10)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source of the documents, in all 120 orders."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
+    return filter_audit.audit_filters(filter_audit.failure_counts(docs, read_table(spark, root, "labels")))
+
+
+def document_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how typical their links are.
+
+    ``tokenizers`` is the folder of both files, by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    aligned = alignment.align_texts(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    aligned = cut_lineage(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"), "links"), "aligned-tokens", "zstd")
+    return alignment.weigh_links(aligned, cut_lineage(alignment.link_counts(aligned), "pair-counts"))
