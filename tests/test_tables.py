@@ -75,5 +75,5 @@ def test_upsert_leaves_the_files_of_silver_alone(spark, tables_dir, scratch_dir)
 
 def test_published_counts_match_the_polls(spark, tables_dir):
     _, counts = publish_polls(spark, tables_dir)
-    polled = spark.read.parquet(f"{tables_dir}/api_items.parquet").groupBy("subreddit").count()
+    polled = spark.read.parquet(f"{tables_dir}/api_items.parquet").groupBy("subreddit", "polled_at").count()
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, polled.collect()))

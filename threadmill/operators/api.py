@@ -22,8 +22,9 @@ def normalize_api_items(
     pipeline_version: str = PIPELINE_VERSION,
     ingest_ts: dt.datetime | None = None,
     ingest_source: str = API_SOURCE,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Map API items to bronze rows.
+    """Map API items to bronze rows, with the columns ``keep`` of the items behind them.
 
     The author is flattened null-safely, created_utc is truncated toward zero, and
     posts get null body and parent_id. selftext is kept for comments.
@@ -45,8 +46,9 @@ def normalize_api_items(
         F.col("url").cast("string").alias("url"),
         kind.alias("kind"),
         F.col("over_18").cast("boolean").alias("over_18"),
+        *keep,
     )
-    return stamp_ingest(mapped, ingest_source, pipeline_version, ingest_ts).select(*BRONZE_COLUMNS)
+    return stamp_ingest(mapped, ingest_source, pipeline_version, ingest_ts).select(*BRONZE_COLUMNS, *keep)
 
 
 def newest_items(

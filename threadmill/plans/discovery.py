@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadmill.operators import domain, models, sample
-from threadmill.plans.cleaning import silver_posts
+from threadmill.plans.cleaning import materialized_silver, silver_posts
 from threadmill.plans.extraction import ClaimGraphInputs
-from threadmill.session import read_table
+from threadmill.session import cut_lineage, read_table, workspace
 
 
 def stratified_sample(spark: SparkSession, tables_dir: str, n: int = 1000, seed: str = "0", topic_col: str = "subreddit"):
@@ -38,6 +38,19 @@ def summarize_domain(spark: SparkSession, tables_dir: str, min_support: int = 3)
     return domain.summarize_domain(read_table(spark, tables_dir, "teacher_triples"), min_support)
 
 
+def draft_domain_schema(spark: SparkSession, tables_dir: str, version: str = "v4", drafts_path: str | None = None, min_support: int = 3) -> DataFrame:
+    """Draft the next version of the domain schema for review.
+
+    The draft is also written as one JSON document, in a folder named by its version under
+    ``drafts_path``. A version that is already there is never overwritten: the job fails.
+    """
+    tables = [read_table(spark, tables_dir, name) for name in ("entity_types", "relation_types")]
+    draft = domain.draft_schema(summarize_domain(spark, tables_dir, min_support), *tables, materialized_silver(spark, tables_dir), version)
+    draft = cut_lineage(draft, "schema-draft")
+    domain.schema_document(draft).write.mode("errorifexists").text(f"{drafts_path or workspace(spark, 'schema-drafts')}/{version}")
+    return draft
+
+
 class PolarityModel:
     """A small lexicon model: mean cue polarity and cue count of each text.
 

@@ -15,7 +15,7 @@ from threadmill.operators import entities as ent
 from threadmill.plans.entities import EntityRun
 from threadmill.plans.images import entity_image_links
 from threadmill.plans.ingestion import bronze_from_tables
-from threadmill.session import read_table
+from threadmill.session import read_table, workspace
 
 
 def match_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,8 +123,11 @@ def clear_name_rows(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     return met.filter(F.startswith("tail", "author") & ~rest.rlike("[a-z0-9_-]")).select("id", "subreddit").distinct()
 
 
-def layer_audit(spark: SparkSession, tables_dir: str, targets: AuditTargets = AuditTargets(), fail: bool = False) -> DataFrame:
-    """Check every layer against its target; with ``fail`` the run raises on a miss."""
+def layer_audit(spark: SparkSession, tables_dir: str, targets: AuditTargets = AuditTargets(), fail: bool = False, report_path: str | None = None) -> DataFrame:
+    """Check every layer against its target; with ``fail`` the run raises on a miss.
+
+    The report is appended to the table at ``report_path``, by default a new folder, before that.
+    """
     run = EntityRun(spark, tables_dir)
     bronze = bronze_from_tables(spark, tables_dir)
     valid, _ = clean.enforce_schema(bronze)
@@ -154,6 +157,7 @@ def layer_audit(spark: SparkSession, tables_dir: str, targets: AuditTargets = Au
         passed = value is not None and (value <= threshold if check == "clear_names" else value >= threshold)
         rows.append((check, None if value is None else float(value), threshold, passed))
     result = spark.createDataFrame(rows, "check string, value double, threshold double, passed boolean")
+    result.coalesce(1).write.mode("append").parquet(report_path or workspace(spark, "audit-report"))
     if fail and not all(r[3] for r in rows):
         raise RuntimeError("layer audit failed: " + ", ".join(r[0] for r in rows if not r[3]))
     return result

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,20 +18,25 @@ class ClaimGraphInputs:
     """The tables of one extraction run, each built once and shared by later steps.
 
     Silver is written and read back (see ``materialized_silver``), so every branch
-    of the plan scans one table instead of rebuilding silver from bronze.
+    of the plan scans one table instead of rebuilding silver from bronze. A caller may
+    give another stored silver table instead, whose mentions and claims are then its own.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, salt: str | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, salt: str | None = None, silver: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.salt = salt
-        self._silver: DataFrame | None = None
+        self._own = silver is not None
+        self._silver = silver
         self._mentions: DataFrame | None = None
         self._claims: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return cut_lineage(build(), name) if self._own else session_table(self.spark, self.key(name), build, name)
+
     def key(self, *parts) -> tuple:
         """Registry key of a table derived from this run's inputs."""
         return (folder_fingerprint(self.spark, self.tables_dir), session_salt(self.spark, self.salt)) + parts
@@ -47,7 +54,7 @@ class ClaimGraphInputs:
             build = lambda: extract.extract_mentions(
                 self.silver, self.table("gazetteer"), keep_sentence=True, word_cues=self.table("word_cues")
             )
-            self._mentions = session_table(self.spark, self.key("mentions"), build, "mentions")
+            self._mentions = self._table("mentions", build)
         return self._mentions
 
     def mentions(self, keep_sentence: bool = False) -> DataFrame:
@@ -81,7 +88,7 @@ class ClaimGraphInputs:
     def claim_rows(self) -> DataFrame:
         """The claims as a table of the session."""
         if self._claims is None:
-            self._claims = session_table(self.spark, self.key("claims"), self.claims, "claims")
+            self._claims = self._table("claims", self.claims)
         return self._claims
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators import api, ingest, messages
-from threadmill.schemas import BRONZE_COLUMNS, DUMP_SOURCE, PIPELINE_VERSION
+from threadmill.schemas import API_SOURCE, BRONZE_COLUMNS, DUMP_SOURCE, PIPELINE_VERSION
 from threadmill.session import read_table, workspace
 from threadmill.sources.bronze import append_bronze, read_bronze, read_bronze_folder
 from threadmill.sources.dump import parse_dump_lines, scan_dump
-from threadmill.sources.topic import DEFAULT_TOPIC, write_topic
+from threadmill.sources.topic import DEFAULT_TOPIC, stage_messages, write_topic
 from threadmill.streaming.bronze_stream import drain_topic_to_bronze, start_topic_to_bronze
 from threadmill.sources.topic import read_topic_stream
 
@@ -146,30 +146,26 @@ def publish_polls(
     bootstrap: str | None = None,
     counts_path: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Publish every polled item as a keyed message; return (messages, per-community counts).
+    """Publish every polled item as a keyed message; return (messages, counts of each poll).
 
-    With no broker and no folder given, the topic is a new message folder under the
-    checkpoint root. The counts (subreddit, n) are taken from what was published and
-    appended to the table at ``counts_path``, by default a new folder.
+    The messages are staged first and counted as they are written, then sent. With no broker
+    and no folder given, the topic is a new message folder under the checkpoint root. The
+    counts (subreddit, polled_at, n_rows) are appended to the table at ``counts_path``, by
+    default a new folder.
     """
-    msgs = encode_api_items(spark, tables_dir)
+    poll = ["subreddit", "polled_at"]
+    items = api.normalize_api_items(read_table(spark, tables_dir, "api_items"), keep=["polled_at"])
+    staged, counts = stage_messages(messages.encode_messages(items, keep=poll), workspace(spark, "staged-messages"), poll)
     if bootstrap is not None:
-        write_topic(msgs, bootstrap=bootstrap, topic=topic)
-        published = msgs.withColumn("topic", F.lit(topic))
+        write_topic(staged, bootstrap=bootstrap, topic=topic)
+        published = staged.withColumn("topic", F.lit(topic))
     else:
         topic_path = topic_path or workspace(spark, "topic")
-        write_topic(msgs, topic_path, topic=topic)
+        write_topic(staged, topic_path, topic=topic)
         published = spark.read.parquet(topic_path).select("key", "value", "topic")
-    counts = (
-        published.select(
-            F.get_json_object(F.col("value").cast("string"), "$.subreddit").alias("subreddit")
-        )
-        .groupBy("subreddit")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
     counts_path = counts_path or workspace(spark, "published-counts")
     counts.write.mode("append").parquet(counts_path)
-    return published.select("key", "value", "topic"), spark.read.parquet(counts_path)
+    return published, spark.read.parquet(counts_path)
 
 
 def poll_to_topic(
@@ -177,12 +173,21 @@ def poll_to_topic(
 ) -> DataFrame:
     """Publish the polled items to a new topic folder and return the published messages.
 
-    The number of items published per community is reported in the table at ``counts_path``.
+    The number of items published from each poll is reported in the table at ``counts_path``.
     """
     published, _ = publish_polls(spark, tables_dir, topic=topic, counts_path=counts_path)
     return published
 
 
+def ingest_counts(spark: SparkSession, tables_dir: str, bronze_path: str | None = None, topic_path: str | None = None) -> DataFrame:
+    """Load the dump into bronze, publish the polled items, and report how many rows each
+    load and each poll wrote, as counted during the writes."""
+    loaded = append_bronze(dump_lines_to_bronze(spark, tables_dir), bronze_path or workspace(spark, "bronze-dump"))
+    _, polls = publish_polls(spark, tables_dir, topic_path)
+    polls = polls.select(F.lit(API_SOURCE).alias("source"), "subreddit", "polled_at", "n_rows")
+    return spark.createDataFrame([(DUMP_SOURCE, None, None, loaded)], polls.schema).unionByName(polls)
+
+
 # ---- topic to bronze -------------------------------------------------------------
 
 

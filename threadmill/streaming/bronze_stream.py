@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.operators.messages import decode_messages
@@ -60,41 +59,22 @@ def drain_topic_to_bronze(
     Returns the number of messages appended by this run; a rerun with no new
     messages appends none.
     """
-    kept = messages.sparkSession.conf.get(PROGRESS_CONF)
+    conf = messages.sparkSession.conf
+    kept = conf.get(PROGRESS_CONF)
     # A query keeps only its last reports; all are needed to add up the rows.
-    messages.sparkSession.conf.set(PROGRESS_CONF, str(2**31 - 1))
-    query = start_topic_to_bronze(
-        messages,
-        bronze_path,
-        checkpoint_path,
-        partition_by=partition_by,
-        fmt=fmt,
-        available_now=True,
-    )
-    messages.sparkSession.conf.set(PROGRESS_CONF, kept)
-    query.awaitTermination()
+    conf.set(PROGRESS_CONF, str(2**31 - 1))
+    try:
+        query = start_topic_to_bronze(
+            messages,
+            bronze_path,
+            checkpoint_path,
+            partition_by=partition_by,
+            fmt=fmt,
+            available_now=True,
+        )
+        query.awaitTermination()
+    finally:
+        conf.set(PROGRESS_CONF, kept)
     if query.exception() is not None:
         raise query.exception()
     return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
-
-
-def dedup_stream(
-    rows: DataFrame,
-    keys: Sequence[str] = ("id", "subreddit"),
-    time_col: str = "ingest_ts",
-    delay: str = "1 day",
-) -> DataFrame:
-    """Drop re-polled and re-sent items within ``delay`` of event time.
-
-    The first copy of a key wins; state for a key is dropped once the watermark
-    passes its first event time plus the delay, so memory stays bounded. Rows older than
-    the watermark are dropped even when they are the first copy, since nothing is known
-    of their keys any more: choose a ``delay`` above the longest lateness. Rows whose
-    key or event time is null cannot be matched and pass through unchanged.
-    """
-    has_key = F.lit(True)
-    for k in keys:
-        has_key = has_key & F.col(k).isNotNull()
-    has_key = has_key & F.col(time_col).isNotNull()
-    keyed = rows.filter(has_key).withWatermark(time_col, delay).dropDuplicatesWithinWatermark(list(keys))
-    return keyed.unionByName(rows.filter(~has_key))
