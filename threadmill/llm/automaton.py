@@ -23,15 +23,17 @@ from pyspark.sql import functions as F
 from threadmill.llm.learning import by_size
 from threadmill.session import cut_lineage
 
-DISCOUNT = 0.5
-BLOCK_CHARS = 4_000_000  # characters of text in a block
-PARTS_AT_LEAST = 128  # in which sequences are counted
+PRIOR = 2.0  # occurrences that a shorter history stands for
+BLOCK_CHARS = 2_000_000  # characters of text in a block
+PARTS_AT_LEAST = 64  # in which sequences are counted
+BLOCKS_PER_PART = 4  # whose sequences a part holds together
 END = b""  # no word is empty
 STEP = np.uint64(0x9E3779B97F4A7C15)
+ODD = np.uint64(1)
 
 BLOCK = "words binary, row binary, sizes binary, learn binary"
 COUNTS = "block long, part int, keys binary, n binary"
-ANSWERS = "block long, part int, found binary"
+ANSWERS = "block long, part int, found binary, words long"
 SCORES = "place long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -78,10 +80,10 @@ def number_words(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.
 class Sequences:
     """The distinct sequences of a block: of no word, one, two and three words.
 
-    ``keys`` are their sorted hashes and ``n`` how often the block's training texts have them.
-    ``grams[size - 1]`` has the number of the sequence that ends at each token, ``before`` that of
-    the same sequence without its last word. A text is preceded by an end token, and no
-    sequence of three reaches back beyond it.
+    ``keys`` are their sorted hashes, odd for single words only, and ``n`` how often the
+    block's training texts have them. ``grams[size - 1]`` has the number of the sequence that
+    ends at each token, and -1 where it would reach back into another text. A text is
+    preceded by an end token.
     """
 
     def __init__(self, block: pd.Series):
@@ -89,74 +91,101 @@ class Sequences:
         learn = np.repeat(unpack(block["learn"]), self.sizes)
         one, last = row[1:], row[:-1]
         two = last * STEP + one
-        self.inner = np.flatnonzero(last != row[0])  # tokens but for the first of each text
-        three = two[self.inner - 1] * STEP + one[self.inner]
-        self.keys, self.first, number = np.unique(np.concatenate([np.zeros(1, np.uint64), one, two, three]), return_index=True, return_inverse=True)
-        self.n = np.bincount(number, np.concatenate([[learn.sum()], learn, learn, learn[self.inner]]), len(self.keys)).astype(np.int64)
-        self.grams = np.split(number[1:], [len(one), 2 * len(one)])
-        end = self.grams[0][-1:]  # a block ends with an end token
-        self.before = [np.broadcast_to(number[:1], len(one)), np.concatenate([end, self.grams[0][:-1]]), self.grams[1][self.inner - 1]]
-
-    def ask(self, block: int, parts: int, chosen: np.ndarray, n: np.ndarray) -> pd.DataFrame:
-        """Rows that add ``n`` to the counts of the chosen sequences and ask for the sums."""
-        keys, n = self.keys[chosen], n[chosen]
+        inner = np.flatnonzero(last != row[0])  # tokens but for the first of each text
+        three = two[inner - 1] * STEP + one[inner]
+        keys = np.concatenate([np.zeros(1, np.uint64), one | ODD, two & ~ODD, three & ~ODD])
+        self.keys, number = np.unique(keys, return_inverse=True)
+        self.n = np.bincount(number, np.concatenate([[learn.sum()], learn, learn, learn[inner]]), len(self.keys)).astype(np.int64)
+        longest = np.full(len(one), -1)
+        longest[inner] = number[1 + 2 * len(one) :]
+        self.grams = [number[1 : 1 + len(one)], number[1 + len(one) : 1 + 2 * len(one)], longest]
+
+    def ask(self, block: int, parts: int) -> pd.DataFrame:
+        """Rows that add the block's counts to those of all blocks and ask for the sums."""
         bounds = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
-        cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
-        rows = [(block, i, pack(keys[a:b]), pack(n[a:b])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+        cuts = [0, *np.searchsorted(self.keys, bounds).tolist(), len(self.keys)]
+        rows = [(block, i, pack(self.keys[a:b]), pack(self.n[a:b])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
         return pd.DataFrame(rows, columns=["block", "part", "keys", "n"])
 
 
 def add_up(asked: pd.DataFrame) -> pd.DataFrame:
-    """Answer each block of a part with twice the sum for each key, plus one in a single
-    block of those that added to it."""
+    """Answer each block of a part with the sum for each of its keys, and tell how many
+    different words the training texts have among them."""
     keys = np.concatenate([unpack(k, np.uint64) for k in asked["keys"]])
     n = np.concatenate([unpack(k) for k in asked.n])
     order = np.argsort(keys)
     keys, n = keys[order], n[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))
+    sums = np.add.reduceat(n, starts)
+    words = np.count_nonzero((keys[starts] & ODD > 0) & (sums > 0))
     found = np.empty_like(n)
-    found[order] = 2 * np.add.reduceat(n, starts)[group]
-    added = np.flatnonzero(n)
-    found[order[added[np.unique(group[added], return_index=True)[1]]]] += 1
+    found[order] = np.repeat(sums, np.diff(np.append(starts, len(keys))))
     ends = np.cumsum([len(k) // 8 for k in asked["keys"]])
-    return pd.DataFrame({"block": asked.block, "part": asked.part, "found": [pack(f) for f in np.split(found, ends[:-1])]})
+    return pd.DataFrame({"block": asked.block, "part": asked.part, "found": [pack(f) for f in np.split(found, ends[:-1])], "words": words})
 
 
-def answer(answers: pd.DataFrame) -> np.ndarray:
-    parts = answers.sort_values("part").found
-    return np.concatenate([np.zeros(0, np.int64), *map(unpack, parts)])
+class Automaton:
+    """The states and arcs that the texts of a block meet.
 
+    A state is a history of two words, one or none that the training texts have. It has an arc
+    for every word that followed it there, to the state of the longest known history that
+    then applies, and a failure arc to the state of its last word alone or of no word.
 
-def score_block(block: pd.Series, counts: np.ndarray, followers: np.ndarray) -> pd.DataFrame:
-    """Follow each text from state to state.
-
-    Absolute discounting: every arc gives up ``DISCOUNT`` of its count, and the failure arc
-    hands what a state's arcs gave up to the shorter history, so the chances after every
-    history add up to one.
+    With n occurrences, a history trusts its own counts as much as ``PRIOR`` / n further ones
+    spread as the shorter history says. So a failure arc weighs ``PRIOR`` / (n + ``PRIOR``), and
+    the chances of all words after any history add up to one.
     """
-    own = Sequences(block)
-    n, kinds = counts >> 1, np.minimum(counts >> 1, 1)  # a sequence met once has one follower
-    kinds[n > 1] = followers >> 1
-    total, distinct = n[own.before[0][0]], kinds[own.before[0][0]]
-    met = n[own.grams[0]]
-    chance = (met + 0.5) / (total + 0.5 * (distinct + 1))
-    base = np.log10(chance)
-    for at, gram, before in zip((slice(None), own.inner), own.grams[1:], own.before[1:], strict=True):
-        seen = n[before]
-        longer = (np.maximum(n[gram] - DISCOUNT, 0) + DISCOUNT * kinds[before] * chance[at]) / np.maximum(seen, 1)
-        chance[at] = np.where(seen > 0, longer, chance[at])
-    starts = np.cumsum(own.sizes) - own.sizes
-    return pd.DataFrame(
-        {
-            "place": block["block"] + np.arange(len(starts)),
-            "n_tokens": own.sizes,
-            "n_known": np.add.reduceat((met > 0).astype(np.int64), starts),
-            "train_tokens": total,
-            "base_score": np.add.reduceat(base, starts),
-            "score": np.add.reduceat(np.log10(chance), starts),
-        }
-    )
+
+    def __init__(self, block: pd.Series, counts: np.ndarray, words: int):
+        own = Sequences(block)
+        self.sizes, self.total = own.sizes, int(counts[0])
+        one, two, three = own.grams
+        met = [counts[one], counts[two], np.where(three < 0, 0, counts[three])]
+        self.known = met[0] > 0
+        first = np.concatenate([one[-1:], one[:-1]])  # a block ends with an end token
+        histories = counts[first], np.where(three < 0, 0, counts[np.concatenate([two[:1], two[:-1]])])
+        chance = (met[0] + 0.5) / (self.total + 0.5 * (words + 1))
+        self.arcs, self.failures = [np.log10(chance)], []
+        for seen, n in zip(met[1:], histories, strict=True):
+            chance = (seen + PRIOR * chance) / (n + PRIOR)
+            self.arcs.append(np.where(seen > 0, np.log10(chance), np.nan))
+            self.failures.append(np.log10(PRIOR / (n + PRIOR)))
+
+    def traverse(self, start: int, end: int) -> float:
+        """Read the tokens of one text from left to right and add up the weights of the arcs."""
+        rows = [column[start:end].tolist() for column in (*self.arcs, *self.failures, self.known)]
+        state, total = 1, 0.0  # words in the history: the text begins after an end token
+        for by_none, by_one, by_two, fail_one, fail_two, known in zip(*rows, strict=True):
+            if state == 2:
+                if by_two == by_two:  # there is an arc
+                    total += by_two
+                    continue
+                total += fail_two
+                state = 1
+            if state == 1:
+                if by_one == by_one:
+                    total += by_one
+                    state = 2
+                    continue
+                total += fail_one
+            total += by_none
+            state = 1 if known else 0
+        return total
+
+    def scores(self, place: int) -> pd.DataFrame:
+        """The scores of the block's texts, which are numbered from ``place`` on."""
+        ends = np.cumsum(self.sizes)
+        starts = ends - self.sizes
+        return pd.DataFrame(
+            {
+                "place": place + np.arange(len(starts)),
+                "n_tokens": self.sizes,
+                "n_known": np.add.reduceat(self.known.astype(np.int64), starts),
+                "train_tokens": self.total,
+                "base_score": np.add.reduceat(self.arcs[0], starts),
+                "score": list(map(self.traverse, starts.tolist(), ends.tolist())),
+            }
+        )
 
 
 def score_texts(docs: DataFrame, training: Column | str) -> DataFrame:
@@ -171,31 +200,21 @@ def score_texts(docs: DataFrame, training: Column | str) -> DataFrame:
     kept = [c for c in docs.columns if c not in added and c != "text"]
     learn = F.expr(training) if isinstance(training, str) else training
     placed = docs.select(F.struct(*kept).alias("doc"), F.monotonically_increasing_id().alias("place"), "text", learn.alias("learn"))
-    placed = cut_lineage(placed.select("doc", "place", F.pandas_udf(number_words, BLOCK)("text", "learn").alias("part")), "numbered-words")
+    placed = cut_lineage(placed.select("doc", "place", F.pandas_udf(number_words, BLOCK)("text", "learn").alias("part")), "numbered-words", "zstd")
     blocks = placed.filter("part.words IS NOT NULL").select(F.col("place").alias("block"), "part.*")
-    parts = max(PARTS_AT_LEAST, blocks.count() // 2)
+    parts = max(PARTS_AT_LEAST, blocks.count() // BLOCKS_PER_PART)
 
-    def ask_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, block in batch.iterrows():
-                own = Sequences(block)
-                yield own.ask(block["block"], parts, np.arange(len(own.keys)), own.n)
+                yield Sequences(block).ask(block["block"], parts)
 
-    def ask_followers(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        own, found = Sequences(block.iloc[0]), answer(answers)
-        before = np.concatenate([[0], *own.before])[own.first]
-        new = (found & 1 > 0) & (own.first > 0)  # each sequence is new in one block
-        return own.ask(block.block[0], parts, np.flatnonzero(found > 3), np.bincount(before[new], minlength=len(own.keys)))
+    counts = cut_lineage(blocks.mapInPandas(ask, COUNTS).groupBy("part").applyInPandas(add_up, ANSWERS), "sequence-counts", "zstd")
+    words = counts.groupBy("part").agg(F.first("words").alias("words")).agg(F.sum("words")).first()[0] or 0
 
     def scored(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        return score_block(block.iloc[0], answer(answers[~answers.follow]), answer(answers[answers.follow]))
-
-    def summed(asked: DataFrame, name: str) -> DataFrame:
-        return cut_lineage(asked.groupBy("part").applyInPandas(add_up, ANSWERS), name)
+        found = np.concatenate([unpack(part) for part in answers.sort_values("part").found])
+        return Automaton(block.iloc[0], found, words).scores(block.block[0])
 
-    by_block = blocks.groupBy("block")
-    counts = summed(blocks.mapInPandas(ask_counts, COUNTS), "sequence-counts")
-    followers = summed(by_block.cogroup(counts.groupBy("block")).applyInPandas(ask_followers, COUNTS), "follower-counts")
-    answers = counts.withColumn("follow", F.lit(False)).union(followers.withColumn("follow", F.lit(True)))
-    scores = by_block.cogroup(answers.groupBy("block")).applyInPandas(scored, SCORES)
+    scores = blocks.groupBy("block").cogroup(counts.select("block", "part", "found").groupBy("block")).applyInPandas(scored, SCORES)
     return placed.select("doc", "place").join(scores, "place").select("doc.*", *added)
