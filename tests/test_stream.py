@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -6,7 +7,8 @@ from threadmill.operators.messages import encode_messages
 from threadmill.schemas import BRONZE_SCHEMA
 from threadmill.sources.bronze import read_bronze_folder
 from threadmill.sources.topic import read_topic_stream, write_topic
-from threadmill.streaming.bronze_stream import dedup_stream, drain_topic_to_bronze
+from threadmill.streaming.batches import activity, first_copies, start_activity, start_dedup
+from threadmill.streaming.bronze_stream import PROGRESS_CONF, drain_topic_to_bronze
 from threadmill.operators.messages import decode_messages
 
 
@@ -27,34 +29,71 @@ def test_drain_resumes_without_loss_or_repeats(spark, scratch_dir):
     assert {r.subreddit for r in rows} == {"007"}
 
 
-def test_dedup_stream_drops_repeats(spark, scratch_dir):
-    topic, out, cp = (os.path.join(scratch_dir, d) for d in ("topic", "out", "cp"))
-    df = _bronze(spark, ["a", "a", "b"]).withColumn("ingest_ts", F.lit("2025-01-01 00:00:00").cast("timestamp"))
-    write_topic(encode_messages(df), topic)
-    deduped = dedup_stream(decode_messages(read_topic_stream(spark, topic)))
-    q = deduped.writeStream.format("parquet").option("checkpointLocation", cp).trigger(availableNow=True).start(out)
-    q.awaitTermination()
-    assert sorted(r.id for r in spark.read.schema(deduped.schema).parquet(out).collect()) == ["a", "b"]
+def test_drain_counts_every_batch(spark, scratch_dir):
+    topic, bronze, cp = (os.path.join(scratch_dir, d) for d in ("topic", "bronze", "cp"))
+    for name in "abcde":
+        write_topic(encode_messages(_bronze(spark, [name]).coalesce(1)), topic)
+    kept = spark.conf.get(PROGRESS_CONF)
+    spark.conf.set(PROGRESS_CONF, "2")
+    try:
+        assert drain_topic_to_bronze(read_topic_stream(spark, topic, max_files_per_trigger=1), bronze, cp) == 5
+        assert spark.conf.get(PROGRESS_CONF) == "2"
+    finally:
+        spark.conf.set(PROGRESS_CONF, kept)
+
+
+def _send(spark, topic, rows, n):
+    """One message file of (id, ingest_ts), read as batch ``n``."""
+    df = _bronze(spark, [i for i, _ in rows]).drop("ingest_ts")
+    stamps = spark.createDataFrame(list(dict(rows).items()), "id string, ingest_ts string").withColumn("ingest_ts", F.col("ingest_ts").cast("timestamp"))
+    before = set(os.listdir(topic)) if os.path.isdir(topic) else set()
+    write_topic(encode_messages(df.join(stamps, "id").select(*[f.name for f in BRONZE_SCHEMA.fields]).coalesce(1)), topic)
+    for f in set(os.listdir(topic)) - before:
+        os.utime(os.path.join(topic, f), (1_700_000_000 + 10 * n, 1_700_000_000 + 10 * n))
 
 
-def test_dedup_stream_forgets_after_the_delay(spark, scratch_dir):
+def test_dedup_drops_repeats_and_keeps_late_first_copies(spark, scratch_dir):
     topic, out, cp = (os.path.join(scratch_dir, d) for d in ("topic", "out", "cp"))
-    batches = [
-        [("a", "2025-01-01 00:00:00")],
-        [("z", "2025-01-06 00:00:00")],  # moves the watermark past a's delay
-        [("y", "2025-01-06 00:00:00")],  # a batch in which a's state is dropped
-        [("a", "2025-01-06 00:00:00"), ("z", "2025-01-06 00:00:00")],  # a passes again; z is within its delay
+    sent = [
+        [("a", "2025-01-01 00:00:00"), ("a", "2025-01-01 00:00:00")],
+        [("z", "2025-01-06 00:00:00")],
+        [("late", "2025-01-02 00:00:00"), ("a", "2025-01-01 12:00:00")],  # older than anything a watermark of a day lets in
+        [("a", "2025-01-06 00:00:00"), ("z", "2025-01-06 12:00:00"), ("late", "2025-01-02 00:00:00")],  # a was sent long before
     ]
-    for n, rows in enumerate(batches):
-        df = _bronze(spark, [i for i, _ in rows]).drop("ingest_ts")
-        stamps = spark.createDataFrame(rows, "id string, ingest_ts string").withColumn("ingest_ts", F.col("ingest_ts").cast("timestamp"))
-        before = set(os.listdir(topic)) if os.path.isdir(topic) else set()
-        write_topic(encode_messages(df.join(stamps, "id").select(*[f.name for f in BRONZE_SCHEMA.fields]).coalesce(1)), topic)
-        for f in set(os.listdir(topic)) - before:
-            os.utime(os.path.join(topic, f), (1_700_000_000 + 10 * n, 1_700_000_000 + 10 * n))
-    stream = read_topic_stream(spark, topic, max_files_per_trigger=1)
-    deduped = dedup_stream(decode_messages(stream), delay="1 day")
-    q = deduped.writeStream.format("parquet").option("checkpointLocation", cp).trigger(availableNow=True).start(out)
-    q.awaitTermination()
-    ids = sorted(r.id for r in spark.read.schema(deduped.schema).parquet(out).collect())
-    assert ids == ["a", "a", "y", "z"]
+    for n, rows in enumerate(sent):
+        _send(spark, topic, rows, n)
+        stream = decode_messages(read_topic_stream(spark, topic, max_files_per_trigger=1))
+        start_dedup(stream, out, cp).awaitTermination()
+    kept = sorted((r.id, r.ingest_ts.day) for r in spark.read.parquet(out).collect())
+    assert kept == [("a", 1), ("a", 6), ("late", 2), ("z", 6)]
+
+
+def test_rows_without_key_pass_dedup(spark):
+    rows = _bronze(spark, [None, None, "b", "b"]).withColumn("ingest_ts", F.lit("2025-01-01").cast("timestamp"))
+    assert sorted(str(r.id) for r in first_copies(rows, None, ["id", "subreddit"], "ingest_ts", 60).collect()) == ["None", "None", "b"]
+
+
+def test_activity_is_the_same_for_any_batches(spark, tables_dir, scratch_dir):
+    messages = spark.read.parquet(f"{tables_dir}/messages.parquet")
+    items, hours = {}, {}
+    for m in decode_messages(messages, keep=["timestamp", "topic", "partition", "offset"]).collect():
+        if None not in (m.id, m.subreddit, m.created_utc):
+            place = m.timestamp, m.topic, m.partition, m.offset
+            new = place, (m.kind, m.created_utc // 3600)
+            items[m.id, m.subreddit] = min(items.get((m.id, m.subreddit), new), new, key=lambda item: item[0])
+    for (_, subreddit), (place, (kind, hour)) in items.items():
+        end = dt.datetime.fromtimestamp((hour + 1) * 3600 + 3600, dt.timezone.utc).replace(tzinfo=None)
+        counts = hours.setdefault((subreddit, hour), [0, 0, 0])
+        counts[kind == "comment"] += 1
+        counts[2] += place[0] > end
+    expected = sorted((sub, hour, *counts) for (sub, hour), counts in hours.items())
+    assert sum(c[-1] for c in expected) > 0
+    # Newest first, so that later batches replace what earlier ones counted.
+    shuffled = messages.orderBy(F.desc("timestamp")).collect()
+    for n in (1, 3):
+        topic, out, cp = (os.path.join(scratch_dir, f"{d}{n}") for d in ("topic", "out", "cp"))
+        for part in range(n):
+            spark.createDataFrame(shuffled[part::n] if n == 1 else shuffled[part * len(shuffled) // n : (part + 1) * len(shuffled) // n], messages.schema).coalesce(1).write.mode("append").parquet(topic)
+            start_activity(read_topic_stream(spark, topic), out, cp).awaitTermination()
+        found = activity(spark.read.parquet(out)).withColumn("hour", (F.unix_seconds("hour_start") / 3600).cast("long"))
+        assert sorted(tuple(r) for r in found.select("subreddit", "hour", "n_posts", "n_comments", "n_late").collect()) == expected

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators import silver
 from threadmill.plans import cleaning, extraction
-from threadmill.plans.ingestion import dump_lines_to_bronze, publish_polls
+from threadmill.plans.ingestion import dump_lines_to_bronze, ingest_counts, publish_polls
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -77,3 +77,12 @@ def test_published_counts_match_the_polls(spark, tables_dir):
     _, counts = publish_polls(spark, tables_dir)
     polled = spark.read.parquet(f"{tables_dir}/api_items.parquet").groupBy("subreddit", "polled_at").count()
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, polled.collect()))
+
+
+def test_counts_of_loads_and_polls(spark, tables_dir, scratch_dir):
+    counts = ingest_counts(spark, tables_dir, os.path.join(scratch_dir, "bronze"), os.path.join(scratch_dir, "topic")).collect()
+    polls = spark.read.parquet(f"{tables_dir}/api_items.parquet").groupBy("subreddit", "polled_at").count().collect()
+    lines = spark.read.parquet(f"{tables_dir}/dump_lines.parquet").filter(r"NOT line RLIKE '^[ \\t\\r\\n]*$'").count()
+    expected = [("pushshift", None, None, lines), *[("praw", *r) for r in polls]]
+    assert sorted(map(tuple, counts), key=str) == sorted(expected, key=str)
+    assert spark.read.parquet(os.path.join(scratch_dir, "bronze")).count() == lines
