@@ -28,6 +28,7 @@ BLOCK_CHARS = 2_000_000  # characters of text in a block
 PARTS_AT_LEAST = 64  # in which sequences are counted
 BLOCKS_PER_PART = 4  # whose sequences a part holds together
 END = b""  # no word is empty
+SPARE_BITS = 20  # of a hash, so that it is mistaken for another one in a million times
 STEP = np.uint64(0x9E3779B97F4A7C15)
 ODD = np.uint64(1)
 
@@ -80,20 +81,22 @@ def number_words(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.
 class Sequences:
     """The distinct sequences of a block: of no word, one, two and three words.
 
-    ``keys`` are their sorted hashes, odd for single words only, and ``n`` how often the
-    block's training texts have them. ``grams[size - 1]`` has the number of the sequence that
+    ``keys`` are their sorted hashes of ``bits`` bits, odd for single words only, and ``n`` how
+    often the block's training texts have them. ``grams[size - 1]`` has the number of the sequence that
     ends at each token, and -1 where it would reach back into another text. A text is
     preceded by an end token.
     """
 
-    def __init__(self, block: pd.Series):
+    def __init__(self, block: pd.Series, bits: int):
+        self.bits = bits
         row, self.sizes = unpack(block["words"], np.uint64)[unpack(block["row"])], unpack(block["sizes"])
         learn = np.repeat(unpack(block["learn"]), self.sizes)
         one, last = row[1:], row[:-1]
         two = last * STEP + one
         inner = np.flatnonzero(last != row[0])  # tokens but for the first of each text
         three = two[inner - 1] * STEP + one[inner]
-        keys = np.concatenate([np.zeros(1, np.uint64), one | ODD, two & ~ODD, three & ~ODD])
+        cut = np.uint64(64 - bits)
+        keys = np.concatenate([np.zeros(1, np.uint64), one >> cut | ODD, two >> cut & ~ODD, three >> cut & ~ODD])
         self.keys, number = np.unique(keys, return_inverse=True)
         self.n = np.bincount(number, np.concatenate([[learn.sum()], learn, learn, learn[inner]]), len(self.keys)).astype(np.int64)
         longest = np.full(len(one), -1)
@@ -102,7 +105,7 @@ class Sequences:
 
     def ask(self, block: int, parts: int) -> pd.DataFrame:
         """Rows that add the block's counts to those of all blocks and ask for the sums."""
-        bounds = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
+        bounds = np.array([(i << self.bits) // parts for i in range(1, parts)], dtype=np.uint64)
         cuts = [0, *np.searchsorted(self.keys, bounds).tolist(), len(self.keys)]
         rows = [(block, i, pack(self.keys[a:b]), pack(self.n[a:b])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
         return pd.DataFrame(rows, columns=["block", "part", "keys", "n"])
@@ -136,8 +139,7 @@ class Automaton:
     the chances of all words after any history add up to one.
     """
 
-    def __init__(self, block: pd.Series, counts: np.ndarray, words: int):
-        own = Sequences(block)
+    def __init__(self, own: Sequences, counts: np.ndarray, words: int):
         self.sizes, self.total = own.sizes, int(counts[0])
         one, two, three = own.grams
         met = [counts[one], counts[two], np.where(three < 0, 0, counts[three])]
@@ -202,19 +204,21 @@ def score_texts(docs: DataFrame, training: Column | str) -> DataFrame:
     placed = docs.select(F.struct(*kept).alias("doc"), F.monotonically_increasing_id().alias("place"), "text", learn.alias("learn"))
     placed = cut_lineage(placed.select("doc", "place", F.pandas_udf(number_words, BLOCK)("text", "learn").alias("part")), "numbered-words", "zstd")
     blocks = placed.filter("part.words IS NOT NULL").select(F.col("place").alias("block"), "part.*")
-    parts = max(PARTS_AT_LEAST, blocks.count() // BLOCKS_PER_PART)
+    n_blocks, n_tokens = blocks.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("row")) / 8, F.lit(0))).first()
+    parts = max(PARTS_AT_LEAST, n_blocks // BLOCKS_PER_PART)
+    bits = min(64, int(3 * n_tokens).bit_length() + SPARE_BITS)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, block in batch.iterrows():
-                yield Sequences(block).ask(block["block"], parts)
+                yield Sequences(block, bits).ask(block["block"], parts)
 
     counts = cut_lineage(blocks.mapInPandas(ask, COUNTS).groupBy("part").applyInPandas(add_up, ANSWERS), "sequence-counts", "zstd")
     words = counts.groupBy("part").agg(F.first("words").alias("words")).agg(F.sum("words")).first()[0] or 0
 
     def scored(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         found = np.concatenate([unpack(part) for part in answers.sort_values("part").found])
-        return Automaton(block.iloc[0], found, words).scores(block.block[0])
+        return Automaton(Sequences(block.iloc[0], bits), found, words).scores(block.block[0])
 
     scores = blocks.groupBy("block").cogroup(counts.select("block", "part", "found").groupBy("block")).applyInPandas(scored, SCORES)
     return placed.select("doc", "place").join(scores, "place").select("doc.*", *added)
