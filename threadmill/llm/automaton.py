@@ -26,7 +26,7 @@ from threadmill.session import cut_lineage
 PRIOR = 2.0  # occurrences that a shorter history stands for
 BLOCK_CHARS = 2_000_000  # characters of text in a block
 PARTS_AT_LEAST = 64  # in which sequences are counted
-BLOCKS_PER_PART = 4  # whose sequences a part holds together
+BLOCKS_PER_PART = 2  # whose sequences a part holds together
 END = b""  # no word is empty
 SPARE_BITS = 20  # of a hash, so that it is mistaken for another one in a million times
 STEP = np.uint64(0x9E3779B97F4A7C15)
