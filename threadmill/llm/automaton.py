@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +33,8 @@ SPARE_BITS = 20  # of a hash, so that it is mistaken for another one in a millio
 STEP = np.uint64(0x9E3779B97F4A7C15)
 ODD = np.uint64(1)
 
-BLOCK = "words binary, row binary, sizes binary, learn binary"
-COUNTS = "block long, part int, keys binary, n binary"
+BLOCK = "words binary, row binary, sizes binary, learn binary, length long"
+COUNTS = "block long, part int, first long, steps binary, n binary"
 ANSWERS = "block long, part int, found binary, words long"
 SCORES = "place long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -48,15 +49,15 @@ def token_keys(words: Iterable[bytes]) -> np.ndarray:
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers as all their first bytes, all their second bytes and so on.
+    """64-bit numbers as all their first bytes, all their second bytes and so on, compressed.
 
-    The high bytes of small or sorted numbers then form runs, which Spark compresses.
+    The high bytes of small numbers then take next to no space.
     """
-    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return zstandard.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 def number_words(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -72,10 +73,10 @@ def number_words(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.
             number = {word: i for i, word in enumerate(dict.fromkeys(row))}
             numbers = np.fromiter(map(number.__getitem__, row), np.int64, len(row))
             learned = learn.iloc[at : at + len(block)].fillna(False).to_numpy(np.int64)
-            rows.append((pack(token_keys(number)), pack(numbers), pack(np.array(sizes)), pack(learned)))
-            rows += [(None,) * 4] * (len(block) - 1)
+            rows.append((pack(token_keys(number)), pack(numbers), pack(np.array(sizes)), pack(learned), len(row)))
+            rows += [(None, None, None, None, 0)] * (len(block) - 1)
             at += len(block)
-        yield pd.DataFrame(rows, columns=["words", "row", "sizes", "learn"])
+        yield pd.DataFrame(rows, columns=["words", "row", "sizes", "learn", "length"])
 
 
 class Sequences:
@@ -107,15 +108,17 @@ class Sequences:
         """Rows that add the block's counts to those of all blocks and ask for the sums."""
         bounds = np.array([(i << self.bits) // parts for i in range(1, parts)], dtype=np.uint64)
         cuts = [0, *np.searchsorted(self.keys, bounds).tolist(), len(self.keys)]
-        rows = [(block, i, pack(self.keys[a:b]), pack(self.n[a:b])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
-        return pd.DataFrame(rows, columns=["block", "part", "keys", "n"])
+        steps = np.diff(self.keys, prepend=self.keys[:1])  # smaller than the keys themselves
+        rows = [(block, i, int(self.keys[a]), pack(steps[a + 1 : b]), pack(self.n[a:b])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+        return pd.DataFrame(rows, columns=["block", "part", "first", "steps", "n"])
 
 
 def add_up(asked: pd.DataFrame) -> pd.DataFrame:
     """Answer each block of a part with the sum for each of its keys, and tell how many
     different words the training texts have among them."""
-    keys = np.concatenate([unpack(k, np.uint64) for k in asked["keys"]])
-    n = np.concatenate([unpack(k) for k in asked.n])
+    keys = [np.cumsum(np.concatenate([np.array([first], np.uint64), unpack(steps, np.uint64)])) for first, steps in zip(asked["first"], asked.steps, strict=True)]
+    ends = np.cumsum(list(map(len, keys)))
+    keys, n = np.concatenate(keys), np.concatenate([unpack(k) for k in asked.n])
     order = np.argsort(keys)
     keys, n = keys[order], n[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
@@ -123,7 +126,6 @@ def add_up(asked: pd.DataFrame) -> pd.DataFrame:
     words = np.count_nonzero((keys[starts] & ODD > 0) & (sums > 0))
     found = np.empty_like(n)
     found[order] = np.repeat(sums, np.diff(np.append(starts, len(keys))))
-    ends = np.cumsum([len(k) // 8 for k in asked["keys"]])
     return pd.DataFrame({"block": asked.block, "part": asked.part, "found": [pack(f) for f in np.split(found, ends[:-1])], "words": words})
 
 
@@ -204,9 +206,9 @@ def score_texts(docs: DataFrame, training: Column | str) -> DataFrame:
     placed = docs.select(F.struct(*kept).alias("doc"), F.monotonically_increasing_id().alias("place"), "text", learn.alias("learn"))
     placed = cut_lineage(placed.select("doc", "place", F.pandas_udf(number_words, BLOCK)("text", "learn").alias("part")), "numbered-words", "zstd")
     blocks = placed.filter("part.words IS NOT NULL").select(F.col("place").alias("block"), "part.*")
-    n_blocks, n_tokens = blocks.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("row")) / 8, F.lit(0))).first()
+    n_blocks, n_tokens = blocks.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
     parts = max(PARTS_AT_LEAST, n_blocks // BLOCKS_PER_PART)
-    bits = min(64, int(3 * n_tokens).bit_length() + SPARE_BITS)
+    bits = min(63, (3 * n_tokens).bit_length() + SPARE_BITS)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
