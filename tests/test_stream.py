@@ -82,7 +82,7 @@ def test_activity_is_the_same_for_any_batches(spark, tables_dir, scratch_dir):
             new = place, (m.kind, m.created_utc // 3600)
             items[m.id, m.subreddit] = min(items.get((m.id, m.subreddit), new), new, key=lambda item: item[0])
     for (_, subreddit), (place, (kind, hour)) in items.items():
-        end = dt.datetime.fromtimestamp((hour + 1) * 3600 + 3600, dt.timezone.utc).replace(tzinfo=None)
+        end = dt.datetime.fromtimestamp((hour + 1) * 3600 + 60, dt.timezone.utc).replace(tzinfo=None)
         counts = hours.setdefault((subreddit, hour), [0, 0, 0])
         counts[kind == "comment"] += 1
         counts[2] += place[0] > end
@@ -94,6 +94,6 @@ def test_activity_is_the_same_for_any_batches(spark, tables_dir, scratch_dir):
         topic, out, cp = (os.path.join(scratch_dir, f"{d}{n}") for d in ("topic", "out", "cp"))
         for part in range(n):
             spark.createDataFrame(shuffled[part::n] if n == 1 else shuffled[part * len(shuffled) // n : (part + 1) * len(shuffled) // n], messages.schema).coalesce(1).write.mode("append").parquet(topic)
-            start_activity(read_topic_stream(spark, topic), out, cp).awaitTermination()
+            start_activity(read_topic_stream(spark, topic), out, cp, delay=60).awaitTermination()
         found = activity(spark.read.parquet(out)).withColumn("hour", (F.unix_seconds("hour_start") / 3600).cast("long"))
         assert sorted(tuple(r) for r in found.select("subreddit", "hour", "n_posts", "n_comments", "n_late").collect()) == expected
