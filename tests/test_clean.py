@@ -80,6 +80,15 @@ def test_quote_marks_moved_to_the_front_go_too(spark):
     assert [r.t for r in rows] == ["quoted", "deep", "a > b", "", None]
 
 
+def test_markup_put_together_by_stripping_goes_too(spark):
+    texts = ["h**ttp://x.y/z hello", "~*~ text", "~😀~ a ~`~*~~ b", "[a[b](c)](d) e", "2 ~ 3 > 1", "> *> > q", None, ""]
+    items = spark.createDataFrame([("comment", None, None, t) for t in texts], "kind string, title string, selftext string, body string")
+    out = [r.body for r in clean.normalize_text(items).collect()]
+    assert out[:3] == ["hello", "text", "a b"] and out[4:] == ["2 ~ 3 > 1", "q", "", ""]
+    again = clean.normalize_text(spark.createDataFrame([("comment", None, None, t) for t in out], items.schema))
+    assert [r.body for r in again.collect()] == out
+
+
 def test_pictographs_deleted(spark):
     text = "a\U0001F600b\uFE0Fc\u00A9d\U0001FAF8e\u2764f"
     df = spark.createDataFrame([(text,)], "t string")

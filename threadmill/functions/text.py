@@ -8,6 +8,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadmill.functions import let
+
 # White space as Unicode defines it: ASCII controls, separators, NEL and no-break spaces.
 WS_CLASS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 LETTER_RUN = r"\p{L}+"
@@ -111,6 +113,26 @@ def strip_markup(col: Column) -> Column:
     return F.regexp_replace(out, "^(?:> ?)+", "")
 
 
+# Markup that stripping other markup can put together, such as '~*~' or 'h**ttp://'.
+REMAINING_MARKUP = r"~~|https?://|\[[^\]]*\]\([^)]*\)|^>"
+
+
+def strip_remaining_markup(stripped: Column) -> Column:
+    """Strip a text again until nothing changes. Each pass shortens it, so this ends.
+
+    ``stripped`` should be a plain column, as it is read several times. Hardly any text
+    needs a second pass, and only those that may are looked at again.
+    """
+    start = F.struct(stripped.alias("text"), F.lit(False).alias("stable"))
+
+    def strip_again(state: Column, _: Column) -> Column:
+        again = let(strip_markup(state["text"]), lambda text: F.struct(text.alias("text"), (text == state["text"]).alias("stable")))
+        return F.when(state["stable"], state).otherwise(again)
+
+    stable = F.aggregate(F.sequence(F.lit(0), F.length(stripped)), start, strip_again, lambda state: state["text"])
+    return F.when(stripped.rlike(REMAINING_MARKUP), stable).otherwise(stripped)
+
+
 def letter_tokens(col: Column) -> Column:
     """Maximal runs of Unicode letters of the NFC, lower-cased text."""
     return F.regexp_extract_all(F.lower(nfc(col)), F.lit(LETTER_RUN), 0)

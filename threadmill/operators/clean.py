@@ -13,6 +13,7 @@ from threadmill.functions.text import (
     mask_mentions,
     salted_name_hash,
     strip_markup,
+    strip_remaining_markup,
     trim_ws,
 )
 from threadmill.session import bounded_broadcast, side_rows
@@ -138,7 +139,8 @@ def normalize_text(items: DataFrame) -> DataFrame:
 
     Run after :func:`pseudonymize_mentions`, so body_raw carries masked mentions.
     """
-    return items.withColumn("body_raw", item_text()).withColumn("body", strip_markup(F.col("body_raw")))
+    once = items.withColumn("body_raw", item_text()).withColumn("body", strip_markup(F.col("body_raw")))
+    return once.withColumn("body", strip_remaining_markup(F.col("body")))
 
 
 def drop_reason(min_score: int = 1, min_chars: int = 10) -> Column:
