@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 import regex
 from pyspark.sql import Column
@@ -61,21 +62,35 @@ def salted_name_hash(name: Column, salt: str) -> Column:
     return sha256_hex(F.concat(F.lit(salt), F.lower(name)))
 
 
+def replace_mentions(col: Column, replacement: Callable[[Column], Column]) -> Column:
+    """Replace each u/name mention, 'u/' included, by what ``replacement`` makes of it.
+
+    The mentions are first bracketed by a Unicode noncharacter (U+FDD0) with a cached
+    regex, then the text is split on that single character, which needs no regex, and
+    every odd piece is a mention. A text that holds the noncharacter itself has it
+    escaped meanwhile.
+    """
+    mark, escape, for_mark, for_escape = "\uFDD0", "\uFDD1", "\uFDD1\uFDD2", "\uFDD1\uFDD3"
+    swap = lambda text, old, new: F.replace(text, F.lit(old), F.lit(new))
+    safe = swap(swap(col, escape, for_escape), mark, for_mark)
+    parts = F.split(F.regexp_replace(safe, MENTION_PATTERN, f"{mark}$0{mark}"), mark, -1)
+    rebuilt = F.array_join(F.transform(parts, lambda p, i: F.when(i % 2 == 1, replacement(p)).otherwise(p)), "")
+    # The array work runs only for the few texts that hold 'u/' at all.
+    return F.when(col.contains("u/") | col.contains("U/"), swap(swap(rebuilt, for_mark, mark), for_escape, escape)).otherwise(col)
+
+
+def mentioned_name(mention: Column) -> Column:
+    """The name in a u/name mention."""
+    return F.substr(mention, F.lit(len("u/") + 1))
+
+
 def mask_mentions(col: Column, salt: str) -> Column:
     """Replace each u/name mention by 'u/' and a digest prefix of the salted name.
 
-    The names are first bracketed by a Unicode noncharacter (U+FDD0, never used in
-    interchanged text) with a cached regex, then the text is split on that single
-    character, which needs no regex, and every odd piece (a name) is replaced by
-    its digest. Names differing only in case get the same digest.
+    Names differing only in case get the same digest.
     """
-    mark = "\uFDD0"
-    marked = F.regexp_replace(col, MENTION_PATTERN, f"{mark}$1{mark}")
-    parts = F.split(marked, mark, -1)
-    digest = lambda name: F.concat(F.lit("u/"), F.substring(salted_name_hash(name, salt), 1, MENTION_DIGEST_CHARS))
-    rebuilt = F.array_join(F.transform(parts, lambda p, i: F.when(i % 2 == 1, digest(p)).otherwise(p)), "")
-    # The array work runs only for the few texts that hold 'u/' at all.
-    return F.when(col.contains("u/") | col.contains("U/"), rebuilt).otherwise(col)
+    digest = lambda mention: F.substring(salted_name_hash(mentioned_name(mention), salt), 1, MENTION_DIGEST_CHARS)
+    return replace_mentions(col, lambda mention: F.concat(F.lit("u/"), digest(mention)))
 
 
 @functools.lru_cache(maxsize=None)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.vectors import embed_text
 from threadmill.operators import entities as ent
+from threadmill.operators import importance
 from threadmill.plans.extraction import ClaimGraphInputs
 from threadmill.plans.registry import session_table
 from threadmill.session import read_table, workspace
@@ -117,3 +118,8 @@ def entity_canonicalization(
     run.entities_extracted().write.mode("overwrite").parquet(entities_path)
     run.repointed_claims().write.mode("overwrite").parquet(claims_path)
     return spark.read.parquet(entities_path)
+
+
+def entity_importance(spark: SparkSession, tables_dir: str, damping: float = 0.85) -> DataFrame:
+    """How central each canonical entity is in the claim graph."""
+    return importance.entity_importance(EntityRun(spark, tables_dir).repointed_claims(), damping)
