@@ -2,9 +2,12 @@
 
 Equal texts are first reduced to one. MinHash signatures are cut into bands, and texts that
 agree in a band meet in a bucket. Buckets that share texts form candidate groups, in which
-every pair is verified on the full n-gram sets; large groups are cut into blocks that are
-compared pair by pair in different tasks. No pairs are written out: each block returns, for
-each text, its number of links and one text it is connected to.
+every pair is verified on the full n-gram sets. Texts that are only half alike share a band
+now and then, so buckets can chain many of them together. The texts of a group too large for
+one task therefore meet again under longer signatures, whose bands such texts hardly share.
+What is still large is cut into blocks that are compared pair by pair in different tasks. No
+pairs are written out: each block returns, for each text, its number of links and one text it
+is connected to.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.components import connected_components
@@ -23,22 +26,23 @@ from threadmill.llm.learning import by_size
 from threadmill.session import bounded_broadcast, cut_lineage
 
 HASHES_AT_MOST = 128
+SHARPER_HASHES_AT_MOST = 640  # for the texts of large candidate groups
 BLOCK_TEXTS, BLOCK_GRAMS = 1500, 1_000_000  # of a candidate group compared at once
 BLOCK_CHARS = 2_000_000  # characters of text hashed at once
 COLUMNS = 4096  # n-grams in a dense slice of the comparison
 
 
-def choose_bands(similarity: float, recall: float) -> tuple[int, int]:
+def choose_bands(similarity: float, recall: float, hashes: int = HASHES_AT_MOST) -> tuple[int, int]:
     """Bands and rows that find a pair of this similarity with at least this chance.
 
-    The most selective choice within ``HASHES_AT_MOST`` hashes is taken.
+    The most selective choice within this number of ``hashes`` is taken.
     """
     for rows in range(HASHES_AT_MOST, 0, -1):
         same = similarity**rows
         bands = math.ceil(math.log(1 - recall) / math.log1p(-same)) if 0 < same < 1 else 1
-        if bands * rows <= HASHES_AT_MOST:
+        if bands * rows <= hashes:
             return bands, rows
-    return HASHES_AT_MOST, 1
+    return hashes, 1
 
 
 def ngram_sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +122,20 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8, r
     surely, and equal texts always. Null and blank texts are linked to nothing. Each row of
     ``docs`` (doc_id, text) gets a row.
     """
-    bands, rows = choose_bands(similarity, recall)
+    signature = _signature(size, *choose_bands(similarity, recall))
+    text_id, row_id = F.xxhash64("text"), F.xxhash64("doc_id", "text")
+    placed = cut_lineage(docs.select("doc_id", text_id.alias("text_id"), row_id.alias("row_id"), signature.alias("s")).select("doc_id", "text_id", "row_id", "s.*"), "signatures")
+    texts = placed.filter("grams > 0").groupBy("text_id").agg(
+        F.count("*").alias("copies"), F.min("row_id").alias("row_id"), F.min("doc_id").alias("least"), F.max("grams").alias("grams"), F.max("bands").alias("bands")
+    )
+    texts = cut_lineage(texts, "texts")
+    sharper = _signature(size, *choose_bands(similarity, recall, SHARPER_HASHES_AT_MOST))
+    candidates = _split_large(docs, texts, _candidates(texts), sharper)
+    return _classes(placed, texts, _verify(docs, texts, candidates, size, similarity))
+
+
+def _signature(size: int, bands: int, rows: int) -> Column:
+    """The number of distinct n-grams of the column text, and the hash of each band."""
 
     def signed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
@@ -131,15 +148,7 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8, r
                 out += [(int(n), row) for n, row in zip(sizes, hashes.view(np.int64), strict=True)]
             yield pd.DataFrame(out, columns=["grams", "bands"])
 
-    signature = F.pandas_udf(signed, "grams long, bands array<long>")("text")
-    text_id, row_id = F.xxhash64("text"), F.xxhash64("doc_id", "text")
-    placed = cut_lineage(docs.select("doc_id", text_id.alias("text_id"), row_id.alias("row_id"), signature.alias("s")).select("doc_id", "text_id", "row_id", "s.*"), "signatures")
-    texts = placed.filter("grams > 0").groupBy("text_id").agg(
-        F.count("*").alias("copies"), F.min("row_id").alias("row_id"), F.min("doc_id").alias("least"), F.max("grams").alias("grams"), F.max("bands").alias("bands")
-    )
-    texts = cut_lineage(texts, "texts")
-    checked = _verify(docs, texts, _candidates(texts), size, similarity)
-    return _classes(placed, texts, checked)
+    return F.pandas_udf(signed, "grams long, bands array<long>")("text")
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
@@ -150,11 +159,32 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return connected_components(stars).withColumnsRenamed({"node": "text_id", "component": "group"})
 
 
+def _blocks() -> Column:
+    """Into how many blocks a group of texts is cut, so that a task can compare two of them."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("grams") / BLOCK_GRAMS)).cast("int")
+
+
+def _split_large(docs: DataFrame, texts: DataFrame, candidates: DataFrame, sharper: Column) -> DataFrame:
+    """Form the groups of more than one block anew, from the bands of a ``sharper`` signature.
+
+    A group takes its name from one of its texts, so old and new names differ.
+    """
+    sizes = texts.select("text_id", "row_id", "grams").join(candidates, "text_id")
+    large = sizes.groupBy("group").agg(_blocks().alias("blocks")).filter("blocks > 1").select("group")
+    chained = cut_lineage(sizes.join(large, "group").select("row_id", "text_id", "group"), "large-groups")
+    if chained.isEmpty():
+        return candidates
+    worded = docs.select(F.xxhash64("doc_id", "text").alias("row_id"), "text").join(bounded_broadcast(chained.select("row_id", "text_id")), "row_id")
+    # Equal rows share a row_id, so a text may come more than once.
+    signed = worded.select("text_id", sharper.alias("s")).groupBy("text_id").agg(F.max("s.bands").alias("bands"))
+    kept = candidates.join(chained.select("group").distinct(), "group", "left_anti").select("text_id", "group")
+    return kept.union(_candidates(cut_lineage(signed, "sharper-signatures")).select("text_id", "group"))
+
+
 def _verify(docs: DataFrame, texts: DataFrame, candidates: DataFrame, size: int, similarity: float) -> DataFrame:
     """Compare the texts of each candidate group: (text_id, linked_to, n_links), stored."""
     grouped = texts.select("text_id", "row_id", "copies", "grams").join(candidates, "text_id")
-    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("grams") / BLOCK_GRAMS)).cast("int")
-    grouped = grouped.join(grouped.groupBy("group").agg(blocks.alias("blocks")), "group").drop("grams")
+    grouped = grouped.join(grouped.groupBy("group").agg(_blocks().alias("blocks")), "group").drop("grams")
     grouped = cut_lineage(grouped.withColumn("block", F.pmod(F.xxhash64("text_id", F.lit(1)), "blocks").cast("int")), "candidates")
     worded = docs.select(F.xxhash64("doc_id", "text").alias("row_id"), "text").join(bounded_broadcast(grouped), "row_id")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
