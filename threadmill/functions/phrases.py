@@ -2,14 +2,16 @@
 
 A phrase matches where its lower-cased text equals a run of whole words of the
 sentence, lower-cased: no letter or digit right before or after. Words are maximal
-runs of letters and digits, so a phrase is found by trying, at each word start,
-the runs of 1 to ``max_words`` words against the phrase set: a hash lookup each.
+runs of letters and digits, so a phrase is found by looking up runs of words in the
+phrase set. Runs are tried only from words that begin a phrase, and only up to the longest
+phrase that begins so; at most other words a single lookup is all that happens.
 The helper returns spans only; mapping a span to entities or cue roles is a Spark
 join on the span's key.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 import unicodedata
 from collections.abc import Iterable
@@ -40,13 +42,33 @@ def phrase_key(text: str) -> str:
 
 
 def word_count(text: str) -> int:
-    """Number of words in a phrase, by the same word rule as sentences."""
-    return len(WORD.findall(text))
+    """The most words that ``text`` has in any form: an accent of its own ends a word."""
+    return len(WORD.findall(unicodedata.normalize("NFD", text)))
 
 
-def find_spans(
-    sentence: str | None, keys: frozenset[str], max_words: int, longest_first: bool
-) -> list[dict] | None:
+@functools.lru_cache(maxsize=1 << 18)
+def opening(text: str) -> str:
+    """The letters and digits that ``text`` begins with, without case and accents.
+
+    Lower-casing and composing depend on the characters around a word; this form does not,
+    so a phrase and every run of words that matches it begin alike.
+    """
+    word = WORD.search(unicodedata.normalize("NFD", text.casefold()))
+    return word.group() if word else ""
+
+
+class Phrases:
+    """Matching keys of phrases, with the number of words to try after each opening."""
+
+    def __init__(self, phrases: Iterable[str]):
+        self.keys = frozenset(map(phrase_key, phrases))
+        self.longest: dict[str, int] = {}
+        for key in self.keys:
+            begins = opening(key)
+            self.longest[begins] = max(self.longest.get(begins, 0), word_count(key))
+
+
+def find_spans(sentence: str | None, phrases: Phrases, longest_first: bool) -> list[dict] | None:
     """Spans ``[start, end)`` (code points) of the phrases found in ``sentence``.
 
     With ``longest_first`` the spans do not overlap: longer matches win, then the
@@ -56,13 +78,10 @@ def find_spans(
         return None
     words = [(m.start(), m.end()) for m in WORD.finditer(sentence)]
     found: list[tuple[int, int, str]] = []
-    for i, (start, _) in enumerate(words):
-        for n in range(1, max_words + 1):
-            if i + n > len(words):
-                break
-            end = words[i + n - 1][1]
+    for i, (start, first_end) in enumerate(words):
+        for _, end in words[i : i + phrases.longest.get(opening(sentence[start:first_end]), 0)]:
             key = phrase_key(sentence[start:end])
-            if key in keys:
+            if key in phrases.keys:
                 found.append((start, end, key))
     if longest_first and found:
         found.sort(key=lambda s: (-(s[1] - s[0]), s[0]))
@@ -79,12 +98,11 @@ def find_spans(
 
 def phrase_spans(sentences: Column, phrases: Iterable[str], longest_first: bool) -> Column:
     """Column of span arrays for ``sentences``; ``phrases`` is a bounded side table."""
-    keys = frozenset(phrase_key(p) for p in phrases)
-    max_words = max((word_count(p) for p in keys), default=0)
+    known = Phrases(phrases)
 
     @F.pandas_udf(SPAN_TYPE)
     def spans(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda s: find_spans(s, keys, max_words, longest_first))
+        return texts.map(lambda s: find_spans(s, known, longest_first))
 
     return spans(sentences)
 
