@@ -62,7 +62,9 @@ def _numbered(docs: DataFrame) -> DataFrame:
     place = F.concat(F.hex(F.xxhash64("_metadata.file_path")), F.lit(":"), F.col("_metadata.row_index")).alias("row")
     try:
         return docs.select(place, F.struct("*").alias("doc"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):  # there is no _metadata
+            raise
         return cut_lineage(docs, "documents").select(place, F.struct("*").alias("doc"))
 
 
