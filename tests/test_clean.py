@@ -111,6 +111,22 @@ def test_drop_reasons_and_authors(spark):
     assert out[1].h is None and out[2].h is None and out[3].h is None
 
 
+def test_language_detection_joins_only_large_profiles(spark, monkeypatch):
+    texts = ["the il", "il il the", "gatto", "none", "", None]
+    items = spark.createDataFrame([(str(i), "s", t) for i, t in enumerate(texts)], "id string, subreddit string, body string")
+    profiles = spark.createDataFrame(
+        [("en", "the", 2.0), ("it", "il", 1.5), ("de", "the", 0.5), ("it", "gatto", None)], "lang string, token string, weight double"
+    )
+    looked_up = clean.detect_language(items, profiles)
+    assert "Join" not in looked_up._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(clean, "is_small", lambda df: False)
+    joined = clean.detect_language(items, profiles)
+    assert "Join" in joined._jdf.queryExecution().optimizedPlan().toString()
+    found = {r.id: (r.lang, r.kept) for r in looked_up.collect()}
+    assert found == {r.id: (r.lang, r.kept) for r in joined.select("id", "lang", "kept").collect()}
+    assert found == {"0": ("en", True), "1": ("it", True)} | {str(i): (None, False) for i in range(2, 6)}
+
+
 def test_language_detection_ties_and_nulls(spark):
     items = spark.createDataFrame(
         [("1", "s", "the cat"), ("2", "s", "il gatto"), ("3", "s", "zzz"), ("4", "s", "tie")], "id string, subreddit string, body string"
