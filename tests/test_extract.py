@@ -116,3 +116,12 @@ def test_teacher_cleaning(spark):
     rels = spark.createDataFrame([("LEARNS", "Creature", "Move")], "name string, head string, tail string")
     out = extract.teacher_triples_in_domain(teacher, _gazetteer(spark), rels).collect()
     assert [(r.head, r.head_type, r.tail, r.confidence) for r in out] == [("Bexmu", "Creature", "Tidal Fang", 1.0)]
+
+
+def test_stance_counts_every_place_of_a_phrase(spark):
+    cues = spark.createDataFrame(
+        [("no no", "contest", 1.0), ("not so", "contest", 1.0), ("so true", "support", 1.0)], "cue string, role string, weight double"
+    )
+    texts = {"No no no, so true": "contest", "no, so true": "support", "not quite so": "neutral", "true": "neutral", "": "neutral", "not so true": "neutral"}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.stance for r in rows.select("text", extract.stance(F.col("text"), cues).alias("stance")).collect()} == texts
