@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -60,6 +61,19 @@ def test_code_lengths_match_a_plain_version(monkeypatch):
         assert np.allclose(bits[:, column], [plain_bits(own, t, 3) for t in texts], rtol=1e-4)
 
 
+def test_a_batch_of_long_texts_is_scored_in_little_memory():
+    rows = [(prose(DE, 40, 1), "de"), (prose(EN, 40, 1), "en")]
+    trees = language.grow_trees(pd.DataFrame(rows, columns=["text", "label"]))
+    texts = pd.Series([prose(DE if i % 2 else EN, 100, i) * 120 for i in range(600)])
+    tracemalloc.start()
+    told = trees.tell(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert told.lang.tolist() == ["en", "de"] * 300
+    assert peak < texts.str.len().sum()
+    assert not len(trees.tell(texts[:0]))
+
+
 def test_language_of_odd_rows(spark):
     rows = [(i, prose(DE if i % 2 else EN, 30, i), "de" if i % 2 else "en", 1.5) for i in range(40)]
     rows += [(100, None, "en", 0.0), (101, "", None, 0.0), (102, "123 %%", "de", 0.0), (None, prose(DE, 20, 77), None, 0.0), (103, prose(EN, 20000, 5), None, 0.0)]

@@ -18,10 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.learning import KeyIndex, training_texts
+from threadmill.llm.learning import KeyIndex, by_size, training_texts
 
 UNKNOWN = "und"
-BLOCK_CELLS = 4_000_000  # positions x languages scored at once
+BLOCK_CELLS = 500_000  # positions x languages scored at once
+PART_CHARS = 1_000_000  # characters of a batch encoded at once
 
 
 @dataclass
@@ -55,6 +56,22 @@ class ContextTrees:
                 total[rows] += np.add.reduceat(cost, edges, axis=0, dtype=np.float64)[::2]
         return total
 
+    def tell(self, texts: pd.Series) -> pd.DataFrame:
+        """Language, its posterior (score) and bits a byte (bits) of each text.
+
+        Texts are encoded a part at a time, so a batch of long ones takes little more memory
+        than it has already.
+        """
+        return pd.concat([self._tell(part) for part in by_size(texts.fillna(""), PART_CHARS)] or [self._tell([])], ignore_index=True)
+
+    def _tell(self, texts: list[str]) -> pd.DataFrame:
+        bits = self.text_bits(texts)
+        best = bits.argmin(axis=1)
+        least = bits[np.arange(len(texts)), best]
+        score = 1.0 / np.exp2(np.clip(least[:, None] - bits, -1000, 0)).sum(axis=1)
+        sizes = np.maximum(1, [len(_encoded(t)) for t in texts])
+        return pd.DataFrame({"lang": np.array(self.languages, dtype=object)[best], "score": score, "bits": least / sizes})
+
     def _byte_bits(self, data: np.ndarray) -> np.ndarray:
         """Bits for each byte after the first ``order`` ones, by language."""
         keys = _grams(data, self.order)
@@ -79,8 +96,12 @@ class ContextTrees:
         return cost
 
 
+def _encoded(text: str) -> bytes:
+    return text.lower().encode("utf-8", "replace")
+
+
 def _padded(text: str, order: int) -> bytes:
-    return b"\n" * order + text.lower().encode("utf-8", "replace")
+    return b"\n" * order + _encoded(text)
 
 
 def _mask(n_bytes: int) -> np.uint64:
@@ -148,15 +169,7 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
 
     @F.pandas_udf("lang string, score double, bits double")
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = shared.value
-        for batch in batches:
-            texts = batch.fillna("").tolist()
-            bits = model.text_bits(texts)
-            best = bits.argmin(axis=1)
-            least = bits[np.arange(len(texts)), best]
-            score = 1.0 / np.exp2(np.clip(least[:, None] - bits, -1000, 0)).sum(axis=1)
-            sizes = np.maximum(1, [len(t.lower().encode("utf-8", "replace")) for t in texts])
-            yield pd.DataFrame({"lang": np.array(model.languages, dtype=object)[best], "score": score, "bits": least / sizes})
+        yield from map(shared.value.tell, batches)  # no batch is held while the next is read
 
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not trees.languages:
