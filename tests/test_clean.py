@@ -1,6 +1,8 @@
 import datetime as dt
 import hashlib
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import mask_mentions, pictographic_chars, strip_markup
@@ -45,6 +47,23 @@ def test_dedup_survivor_rules_and_idempotence(spark):
     assert sorted(clean.dedup_items(once).collect()) == sorted(once.collect())
 
 
+def test_dedup_neither_sorts_nor_shuffles_whole_rows(spark):
+    df = spark.createDataFrame([_row(id=str(i % 7), subreddit="s", body=f"text {i}", score=i) for i in range(20)], BRONZE_SCHEMA)
+    kept = clean.dedup_items(df)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "hashpartitioning" not in plan
+    assert sorted(r.body for r in kept.collect()) == [f"text {i}" for i in range(13, 20)]
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_dedup_of_equal_rows_and_null_keys(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(clean, "is_small", lambda df: broadcast)
+    keys = [("a", "s"), ("a", None), (None, "s"), (None, None), ("b", "s")]
+    rows = [_row(id=i, subreddit=s, body="same", ingest_ts=T1) for i, s in keys for _ in range(3)]
+    once = clean.dedup_items(spark.createDataFrame([*rows, _row(id="c", subreddit=None)], BRONZE_SCHEMA))
+    assert Counter((r.id, r.subreddit) for r in once.collect()) == Counter([*keys, ("c", None)])
+
+
 def test_mask_mentions(spark):
     # Made-up user names for the test.
     texts = ["hi u/Bob and u/bob, u/bobby", "/u/bob-x!", "menu/item", "u/", None, "xu/bob", "HI U/BOB"]
