@@ -86,3 +86,8 @@ def test_counts_of_loads_and_polls(spark, tables_dir, scratch_dir):
     expected = [("pushshift", None, None, lines), *[("praw", *r) for r in polls]]
     assert sorted(map(tuple, counts), key=str) == sorted(expected, key=str)
     assert spark.read.parquet(os.path.join(scratch_dir, "bronze")).count() == lines
+
+
+def test_silver_for_later_jobs_is_not_laid_out_by_community(spark, tables_dir):
+    silver = cleaning.materialized_silver(spark, tables_dir, salt="layout-salt")
+    assert silver.count() and not any("subreddit=" in path for path in silver.inputFiles())
