@@ -85,6 +85,29 @@ def test_items_around_contesting_claims(spark, tables_dir, run, silver, claims):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_busy_entities_do_not_pair_claims_with_items(spark):
+    # 300 contesting posts within five minutes, all about the same two entities, by 30 users.
+    n = 300
+    silver = spark.createDataFrame([(str(i), "c", 10 * DAY + i, f"user{i % 30}", 1) for i in range(n)], "id string, subreddit string, created_utc long, author_hash string, score int")
+    mentions = spark.createDataFrame([(str(i), "c", "T", name) for i in range(n) for name in "ab"], "id string, subreddit string, type string, name string")
+    claims = spark.createDataFrame([(f"claim{i}", str(i), "T:a", "T:b", "contest") for i in range(n)], "claim_id string, source_post_id string, head_entity_id string, tail_entity_id string, stance string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = discourse.contest_response(claims, silver, mentions)
+        counts = {r.claim_id: (r.n_before, r.n_after, r.n_users_after) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert counts == {f"claim{i}": (i, n - 1 - i, min(30, n - 1 - i)) for i in range(n)}
+
+    def rows_made(node):
+        made = node.metrics().get("numOutputRows")
+        children = node.children()
+        return max([made.get().value() if made.isDefined() else 0, *(rows_made(children.apply(i)) for i in range(children.size()))])
+
+    assert rows_made(found._jdf.queryExecution().executedPlan()) < 20 * n
+
+
 def test_terms_on_the_rise(spark, silver):
     latest, items, words = {}, Counter(), Counter()
     for r in silver:
