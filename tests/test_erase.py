@@ -2,10 +2,11 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.text import mask_mentions, salted_name_hash
 from threadmill.operators.clean import MASKED_TEXT_COLUMNS
+from threadmill.operators.erase import without_users
 from threadmill.plans.erasure import Erasure
 from threadmill.plans.ingestion import bronze_from_tables
 from threadmill.session import cut_lineage
-from threadmill.schemas import BRONZE_COLUMNS
+from threadmill.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 
 # Made-up salt for the test.
 SALT = "test-salt"
@@ -69,3 +70,15 @@ def test_a_noncharacter_in_a_text_does_not_shield_a_name(spark):
     ann, bob = (r[0][:16] for r in spark.createDataFrame([("ann",), ("bob",)], "n string").select(salted_name_hash(F.col("n"), SALT)).collect())
     got = [r[0] for r in df.select(mask_mentions(F.col("t"), SALT)).collect()]
     assert got == [f"﷐u/{ann} and u/{bob}", f"﷑﷒ u/{ann}﷑﷐", "plain ﷐"]
+
+
+def test_texts_without_a_mention_are_not_searched_for_names(spark):
+    # Rows made up for the test.
+    texts = ["see U/Ann", "no one", None, "menu/ann"]
+    made_up = [tuple({"id": str(i), "subreddit": "s", "author": "x", "body": t}.get(c) for c in BRONZE_SCHEMA.fieldNames()) for i, t in enumerate(texts)]
+    bronze = spark.createDataFrame(made_up, BRONZE_SCHEMA)
+    users = spark.createDataFrame([("ann",)], "user string")
+    out = without_users(bronze, users, bronze.select("id", "subreddit").limit(0))
+    assert {(r.id, r.body, r.masked) for r in out.collect()} == {("0", "see u/deleted", True), ("1", "no one", False), ("2", None, False), ("3", "menu/ann", False)}
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == plan.count("THEN regexp_extract_all(") > 0
