@@ -1,11 +1,12 @@
 import datetime as dt
 import hashlib
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from threadmill.functions.text import mask_mentions, pictographic_chars, strip_markup
+from threadmill.functions.text import letter_tokens, letter_words, mask_mentions, pictographic_chars, single_spaces, strip_markup, trim_ws
 from threadmill.operators import clean
 from threadmill.schemas import BRONZE_SCHEMA
 
@@ -108,6 +109,18 @@ def test_markup_put_together_by_stripping_goes_too(spark):
     assert [r.body for r in again.collect()] == out
 
 
+def test_white_space_and_words_in_any_mix(spark):
+    # Texts made up for the test.
+    texts = ["a b", " a  b\t", "\x85\u3000a\x1c \u2028b\n", " \u00a0", "", "\u200bÈ1è-x_y  z", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    t = F.col("t")
+    out = df.select("t", trim_ws(t).alias("trimmed"), single_spaces(t).alias("spaced"), letter_words(t).alias("words"), letter_tokens(t).alias("tokens")).collect()
+    for r in out:
+        assert r.trimmed == (None if r.t is None else r.t.strip())
+        assert r.spaced == (None if r.t is None else re.sub(r"\s+", " ", r.t))
+        assert (None if r.words is None else r.words.split()) == r.tokens
+
+
 def test_pictographs_deleted(spark):
     text = "a\U0001F600b\uFE0Fc\u00A9d\U0001FAF8e\u2764f"
     df = spark.createDataFrame([(text,)], "t string")
